@@ -35,7 +35,7 @@ def value_set(arr: Column, path: str, type_: str) -> Column:
 
 def has_key(arr: Column, key: str) -> Column:
     """True when some object element has ``key``, whatever its value; never null."""
-    present = F.exists(objects(arr), lambda x: F.try_variant_get(x, f"$.{key}").isNotNull())
+    present = F.exists(objects(arr), lambda x: F.try_variant_get(x, f"$.{key}", "variant").isNotNull())
     return F.coalesce(present, F.lit(False))
 
 
