@@ -145,3 +145,81 @@ def changeset_readback(spark: SparkSession, data_dir: str, output: str | None =
     out = output or work_dir(spark, "changeset_readback")
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return entries
+
+
+def cascade_close_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features reached through child links from each cascading close request."""
+    from roadspark.operators.graph import descendants
+    from roadspark.operators.versions import latest_rows
+    from roadspark.sources import pages as pg
+
+    roots = cs.entries(_requests(spark, data_dir), cs.LUKK).filter(F.col("kaskadelukking") == cs.YES)
+    roots = roots.select(F.col("seq").alias("root_seq"), F.col("nvdbId").alias("root_nvdbId"))
+    recs = pg.feature_records(read_table(spark, data_dir, "feature_pages"), ("id", "metadata", "relasjoner"))
+    flat = recs.select(
+        "run_id",
+        "page_no",
+        "position",
+        F.col("rec.id").alias("id"),
+        F.col("rec.metadata.versjon").alias("versjon"),
+        F.flatten(F.transform(F.col("rec.relasjoner.barn"), lambda b: F.coalesce(b["vegobjekter"], F.array().cast("array<bigint>")))).alias("children"),
+    )
+    latest = latest_rows(flat, ["children"])
+    links = latest.select(F.col("id").alias("parent"), F.explode("children").alias("child")).filter(F.col("child").isNotNull())
+    links = cut_lineage(links.dropDuplicates(["parent", "child"]))
+    return descendants(roots, links)
+
+
+def close_features_in_area(
+    spark: SparkSession,
+    data_dir: str,
+    type_id: int = 9107,
+    kommune: int = 6101,
+    lukkedato: str = "2026-12-31",
+    cascade: bool = False,
+    output: str | None = None,
+    datakatalogversjon: str = cs.DEFAULT_CATALOGUE_VERSION,
+) -> DataFrame:
+    """Close every current feature of a type in a municipality as one changeset.
+
+    Current features are the newest versions whose end date is absent or
+    after the closing date. Writes the close changeset document and returns
+    its entries: nvdbId, versjon, lukkedato, kaskadelukking, typeId.
+    """
+    from roadspark.operators import filters as flt
+    from roadspark.operators.versions import latest_rows
+    from roadspark.sources import pages as pg
+
+    recs = pg.feature_records(read_table(spark, data_dir, "feature_pages"), ("id", "metadata", "lokasjon"))
+    flat = recs.select(
+        "run_id",
+        "page_no",
+        "position",
+        F.col("rec.id").alias("id"),
+        F.col("rec.metadata.versjon").alias("versjon"),
+        F.col("rec.metadata.type.id").alias("type_id"),
+        F.col("rec.metadata.sluttdato").alias("sluttdato"),
+        F.col("rec.lokasjon.kommuner").alias("kommuner"),
+    )
+    latest = latest_rows(flat, ["versjon", "type_id", "sluttdato", "kommuner"])
+    close_on = F.lit(lukkedato).cast("date")
+    chosen = latest.filter(
+        (F.col("type_id") == type_id)
+        & flt.any_in(F.col("kommuner"), [kommune])
+        & (F.col("sluttdato").isNull() | (F.try_to_date("sluttdato") > close_on))
+    )
+    entries = cut_lineage(
+        chosen.select(
+            F.col("id").alias("nvdbId"),
+            "versjon",
+            F.lit(lukkedato).alias("lukkedato"),
+            F.lit(cs.YES if cascade else cs.NO).alias("kaskadelukking"),
+            F.lit(type_id).alias("typeId"),
+        )
+    )
+    doc_rows = entries.select(
+        F.col("nvdbId").alias("seq"), "lukkedato", "kaskadelukking", "typeId", "nvdbId", "versjon"
+    )
+    docs = cs.documents(doc_rows, cs.LUKK.name, datakatalogversjon)
+    write_documents(docs, output or work_dir(spark, "close_features_in_area"))
+    return entries

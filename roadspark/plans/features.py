@@ -266,3 +266,51 @@ def select_column_groups(spark: SparkSession, data_dir: str, type_id: int = 9107
     groups = wide.ColumnGroups(attributes=True, geometry_quality=False, relationships=False, road_reference=True, geometry=False)
     table, _ = wide_feature_table(spark, data_dir, type_id, groups)
     return table
+
+
+def export_csv(spark: SparkSession, data_dir: str, type_id: int = 9107, file_type: str = "csv") -> DataFrame:
+    """The wide table of one type written as ';'-separated files and read back.
+
+    Returns one row per data line: the file's header fields and the line's
+    fields, as text.
+    """
+    from roadspark.sinks.csv import read_export
+
+    out = work_dir(spark, f"export_{file_type.lower()}_{type_id}")
+    table, headers = wide_feature_table(spark, data_dir, type_id)
+    export_table(table, out, headers, file_type)
+    return read_export(spark, out)
+
+
+def export_txt(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataFrame:
+    """As ``export_csv``, with files named *.txt."""
+    return export_csv(spark, data_dir, type_id, "TXT")
+
+
+def feature_tables_all_types(spark: SparkSession, data_dir: str, output: str | None = None, file_type: str = "csv") -> DataFrame:
+    """One wide table per catalogue type, each written as ``feature_extract`` does.
+
+    Pages are parsed once: accepted records are written partitioned by
+    type, and each type's table reads only its own partition. Returns
+    type_id, column_count, row_count, path per type.
+    """
+    raw = _pages(spark, data_dir)
+    catalogue = read_table(spark, data_dir, "type_catalogue")
+    plans = cat.all_type_plans(catalogue)
+    out = output or work_dir(spark, "feature_tables")
+    recs = pg.feature_records(raw)
+    by_type = recs.select("run_id", "page_no", "position", F.col("rec.metadata.type.id").alias("type_id"), "rec")
+    by_type.filter(F.col("type_id").isNotNull()).write.partitionBy("type_id").parquet(f"{out}/records")
+    stored = spark.read.parquet(f"{out}/records")
+    summary = []
+    for plan in plans:
+        part = stored.filter(F.col("type_id") == plan.type_id)
+        table, headers = wide.feature_table(part, plan)
+        path = f"{out}/tables/type_id={plan.type_id}"
+        export_table(table, path, headers, file_type)
+        summary.append((plan.type_id, len(headers), path))
+    counts = stored.groupBy("type_id").agg(F.count(F.lit(1)).alias("row_count"))
+    listed = spark.createDataFrame(summary, "type_id int, column_count int, path string")
+    return listed.join(counts, "type_id", "left").select(
+        "type_id", "column_count", F.coalesce("row_count", F.lit(0)).alias("row_count"), "path"
+    )

@@ -83,40 +83,36 @@ def export_table(df: DataFrame, path: str, headers: list[str] | None = None, fil
     return path
 
 
+READ_OPTIONS = {
+    "sep": SEPARATOR,
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read exported files back as (header, fields) text arrays, one row per data line.
 
-    The header of each file is its first line with the BOM removed; quotes
-    are undone and empty fields read as empty text.
+    Each part file's first line is its header; the reader drops it from the
+    data and, with ``enforceSchema`` off, checks that every file has the
+    same header. The byte-order mark is removed by the reader, quotes are
+    undone and empty fields read as empty text.
     """
-    raw = (
-        spark.read.options(
-            sep=SEPARATOR,
-            header="false",
-            multiLine="true",
-            quote='"',
-            escape='"',
-            encoding="UTF-8",
-            ignoreLeadingWhiteSpace="false",
-            ignoreTrailingWhiteSpace="false",
-            inferSchema="false",
-            recursiveFileLookup="true",
-            pathGlobFilter="part-*",
-        )
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
-    cols = [c for c in raw.columns if c != "_file"]
-    fields = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in cols])
-    rows = raw.select("_file", fields.alias("fields"))
-    first = F.col("fields")[0]
-    is_header = first.startswith(BOM)
-    headers = rows.filter(is_header).select(
-        "_file",
-        F.concat(F.array(F.substring(first, 2, 1 << 30)), F.slice("fields", 2, len(cols))).alias("header"),
-    )
-    data = rows.filter(~is_header)
-    return data.join(headers, "_file").select("header", "fields")
+    lines = spark.read.options(
+        **READ_OPTIONS,
+        recursiveFileLookup="true",
+        pathGlobFilter="part-*",
+        header="true",
+        enforceSchema="false",
+        multiLine="true",
+        inferSchema="false",
+    ).csv(path)
+    header = F.array(*[F.lit(c) for c in lines.columns])
+    fields = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in lines.columns])
+    return lines.select(header.alias("header"), fields.alias("fields"))
 
 
 def export_path(base: str, name: str) -> str:
