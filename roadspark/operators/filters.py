@@ -82,13 +82,15 @@ def feature_valid_on(tidspunkt: str | dt.date) -> Column:
 
 # -- road-network segments (flat columns) -----------------------------------
 
-def not_test_road(nummer: Column = F.col("nummer")) -> Column:
+def not_test_road(nummer: Column | None = None) -> Column:
     """Drops road number 99999; a missing number is kept."""
+    nummer = F.col("nummer") if nummer is None else nummer
     return ~nummer.eqNullSafe(TEST_ROAD_NUMBER)
 
 
-def drivable(fase: Column = F.col("fase")) -> Column:
+def drivable(fase: Column | None = None) -> Column:
     """Phase exactly 'V'; a missing phase is dropped."""
+    fase = F.col("fase") if fase is None else fase
     return F.coalesce(fase == F.lit(DRIVABLE_PHASE), F.lit(False))
 
 
@@ -96,19 +98,23 @@ def value_in(col: Column, values: list) -> Column:
     return F.coalesce(col.isin(values), F.lit(False))
 
 
-def segment_in_counties(fylke: str | list, col: Column = F.col("fylke")) -> Column:
+def segment_in_counties(fylke: str | list, col: Column | None = None) -> Column:
+    col = F.col("fylke") if col is None else col
     return value_in(col, int_list(fylke))
 
 
-def segment_in_municipalities(kommune: str | list, col: Column = F.col("kommune")) -> Column:
+def segment_in_municipalities(kommune: str | list, col: Column | None = None) -> Column:
+    col = F.col("kommune") if col is None else col
     return value_in(col, int_list(kommune))
 
 
-def segment_link_types(veglenketype: str | list, col: Column = F.col("veglenketype")) -> Column:
+def segment_link_types(veglenketype: str | list, col: Column | None = None) -> Column:
+    col = F.col("veglenketype") if col is None else col
     return value_in(col, text_list(veglenketype))
 
 
-def segment_detail_levels(detaljniva: str | list, col: Column = F.col("detaljniva")) -> Column:
+def segment_detail_levels(detaljniva: str | list, col: Column | None = None) -> Column:
+    col = F.col("detaljniva") if col is None else col
     return value_in(col, text_list(detaljniva))
 
 

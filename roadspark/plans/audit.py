@@ -84,3 +84,11 @@ def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
         "left",
     )
     return out.withColumn("in_order", F.coalesce(F.col("chain_position") == F.col("page_no"), F.lit(False)))
+
+
+# Reference SQL (DuckDB) used by the tests.
+FETCHED_TOTALS_SQL = pg.accepted_pages_sql("feature_pages") + """
+select s.run_id, s.page_no, s.returnert,
+       cast(sum(coalesce(s.returnert, 0)) over (partition by s.run_id order by s.page_no) as bigint) as total
+from stop s join cut c using (run_id)
+where s.page_no >= 1 and s.page_no <= c.cutoff"""

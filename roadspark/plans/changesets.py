@@ -223,3 +223,33 @@ def close_features_in_area(
     docs = cs.documents(doc_rows, cs.LUKK.name, datakatalogversjon)
     write_documents(docs, output or work_dir(spark, "close_features_in_area"))
     return entries
+
+
+# -- reference SQL (DuckDB) used by the tests -------------------------------------
+
+def _first_sql(op: str, keys: str, cols: str) -> str:
+    return f"""
+select {cols} from (
+  select *, row_number() over (partition by {keys} order by seq) as rn
+  from change_requests where operation = '{op}') where rn = 1"""
+
+
+CLOSE_ENTRIES_SQL = _first_sql(
+    "lukk", "typeId, nvdbId",
+    "seq, lukkedato, case when kaskade then 'JA' else 'NEI' end as kaskadelukking, typeId, nvdbId, versjon",
+)
+RESTORE_ENTRIES_SQL = _first_sql(
+    "gjenopprett", "typeId, nvdbId",
+    "seq, case when kaskade then 'JA' else 'NEI' end as kaskadegjenoppretting, typeId, nvdbId, versjon",
+)
+REMOVE_ENTRIES_SQL = _first_sql(
+    "fjern", "typeId, nvdbId, versjon",
+    "seq, case when kaskade then 'JA' else 'NEI' end as kaskadefjerning, typeId, nvdbId, versjon",
+)
+DEDUP_OBJECT_VERSIONS_SQL = _first_sql("fjern", "typeId, nvdbId, versjon", "seq, typeId, nvdbId, versjon, kaskade")
+DUPLICATE_OBJECT_VIOLATIONS_SQL = """
+select seq, operation, typeId, nvdbId, versjon, first_seq,
+       cast(nvdbId as varchar) || '-' || coalesce(cast(versjon as varchar), 'None') as label
+from (select *, min(seq) over (partition by operation, typeId, nvdbId) as first_seq
+      from change_requests where operation in ('lukk', 'gjenopprett'))
+where seq > first_seq"""

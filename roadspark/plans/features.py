@@ -314,3 +314,46 @@ def feature_tables_all_types(spark: SparkSession, data_dir: str, output: str | N
     return listed.join(counts, "type_id", "left").select(
         "type_id", "column_count", F.coalesce("row_count", F.lit(0)).alias("row_count"), "path"
     )
+
+
+# -- reference SQL (DuckDB, tables as views) used by the tests --------------------
+
+_SCAN_OUT = "select run_id, page_no, position, id, type_id, versjon, startdato, sluttdato from scan"
+
+SCAN_FEATURES_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT
+ACCEPT_PAGES_SQL = pg.ACCEPT_PAGES_SQL
+FILTER_FEATURE_TYPE_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT + " where type_id = 9111"
+FEATURE_SNAPSHOT_AT_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT + """
+ where try_cast(startdato as date) <= date '2015-06-30'
+   and (sluttdato is null or try_cast(sluttdato as date) > date '2015-06-30')"""
+FEATURES_BY_COUNTY_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT + """
+ where list_has_any(cast(json_extract(rec, '$.lokasjon.fylker') as integer[]), [61, 64])"""
+FEATURES_BY_MUNICIPALITY_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT + """
+ where list_has_any(cast(json_extract(rec, '$.lokasjon.kommuner') as integer[]), [6101, 7005])"""
+LATEST_VERSIONS_SQL = pg.SCAN_FEATURES_SQL + """
+select id, type_id, versjon, startdato, sluttdato from (
+  select *, row_number() over (partition by id
+           order by versjon desc nulls last, run_id, page_no, position) as rn
+  from scan) where rn = 1"""
+FEATURE_VERSIONS_SQL = pg.SCAN_FEATURES_SQL + """
+select id, versjon, type_id, startdato, sluttdato, is_latest, copies from (
+  select id, versjon, type_id, startdato, sluttdato,
+         versjon = max(versjon) over (partition by id) as is_latest,
+         count(*) over (partition by id, versjon) as copies,
+         row_number() over (partition by id, versjon order by run_id, page_no, position) as rn
+  from scan where versjon is not null) where rn = 1"""
+CATALOGUE_ATTRIBUTES_SQL = """
+select id as type_id, cast(i - 1 as integer) as position, a.id as attr_id, a.navn,
+       cast(a.id as varchar) || '.' || a.navn as label,
+       coalesce(contains(a.navn, 'Geometri'), false) as is_geometry
+from (select id, unnest(egenskapstyper) as a, generate_subscripts(egenskapstyper, 1) as i from type_catalogue)
+where a.id < 100000"""
+CATALOGUE_RELATIONSHIPS_SQL = """
+select type_id, role, cast(i - 1 as integer) as position, r.innhold.type.id as related_type_id,
+       r.innhold.type.navn as navn, cast(r.innhold.type.id as varchar) || '.' || r.innhold.type.navn as label
+from (
+  select id as type_id, 'parent' as role, unnest(relasjonstyper.foreldre) as r,
+         generate_subscripts(relasjonstyper.foreldre, 1) as i from type_catalogue
+  union all
+  select id as type_id, 'child' as role, unnest(relasjonstyper.barn) as r,
+         generate_subscripts(relasjonstyper.barn, 1) as i from type_catalogue)"""

@@ -132,3 +132,18 @@ def county_network_at_date(
     table = cut_lineage(df.select(*seg.SCAN_COLUMNS, "veglenketype", "detaljniva"))
     export_table(table, output or work_dir(spark, "county_network_at_date"))
     return table
+
+
+# -- reference SQL (DuckDB) used by the tests -------------------------------------
+
+_SEG_OUT = "select run_id, page_no, position, id, veglenkesekvensid, kommune, fase, nummer, lengde"
+SCAN_SEGMENTS_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + " from scan"
+DROP_TEST_ROADS_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + " from scan where nummer is distinct from 99999"
+DRIVABLE_ROADS_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + " from scan where fase = 'V'"
+SEGMENTS_BY_COUNTY_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + " from scan where fylke in (61, 64)"
+SEGMENTS_BY_MUNICIPALITY_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + " from scan where kommune in (6101, 7005)"
+SEGMENT_SNAPSHOT_AT_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + """, startdato, sluttdato from scan
+ where try_cast(startdato as date) <= date '2010-01-01'
+   and (sluttdato is null or try_cast(sluttdato as date) > date '2010-01-01')"""
+SEGMENTS_BY_LINK_TYPE_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + ", veglenketype from scan where veglenketype in ('Hoved', 'Detaljert')"
+SEGMENTS_BY_DETAIL_LEVEL_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + ", detaljniva from scan where detaljniva in ('VT', 'VTKB')"

@@ -98,7 +98,11 @@ def distinct_pages(raw: DataFrame) -> DataFrame:
     returnert, href, n_records, stop_reason, copies. Shuffles only the
     metadata rows, by page key.
     """
-    rows = page_rows(raw)
+    return distinct_pages_of_rows(page_rows(raw))
+
+
+def distinct_pages_of_rows(rows: DataFrame) -> DataFrame:
+    """``distinct_pages`` from already extracted ``page_rows``."""
     value_cols = [c for c in rows.columns if c not in ("run_id", "page_no")]
     first = F.min_by(F.struct(*value_cols), F.col("fetched_at"))
     pages = rows.groupBy("run_id", "page_no").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
@@ -232,3 +236,91 @@ def all_page_segments(raw: DataFrame) -> DataFrame:
     return rows.select(
         "run_id", "page_no", "fetched_at", F.posexplode("_p.objekter").alias("position", "rec")
     )
+
+
+def accepted_pages_sql(table: str) -> str:
+    """DuckDB reference SQL (a WITH clause) for page acceptance over ``table``.
+
+    Defines ``stop`` (one row per distinct page with returnert, stop_reason,
+    body) and ``cut`` (cutoff per run), and ``records`` (run_id, page_no,
+    position, rec) for the records of accepted pages. Used by tests to check
+    the Spark jobs.
+    """
+    return f"""
+with landed as (
+  select run_id, page_no, fetched_at, request_url, body,
+         row_number() over (partition by run_id, page_no order by fetched_at) as rn
+  from {table}
+), page as (
+  select run_id, page_no, request_url, body,
+         coalesce(try(json_valid(body)) and json_type(try_cast(body as json)) = 'OBJECT', false) as is_object
+  from landed where rn = 1
+), meta as (
+  select *,
+         case when is_object then try_cast(json_extract(body, '$.metadata.returnert') as integer) end as returnert,
+         case when is_object then json_extract_string(body, '$.metadata.neste.href') end as href
+  from page
+), stop as (
+  select *,
+         case when not is_object then 'no_body'
+              when coalesce(returnert, 0) = 0 then 'no_records'
+              when href is null or href = '' then 'no_next'
+              when href = request_url then 'self_link' end as stop_reason
+  from meta
+), gaps as (
+  select run_id, min(page_no + 1) as gap from stop s
+  where page_no >= 1
+    and not exists (select 1 from stop t where t.run_id = s.run_id and t.page_no = s.page_no + 1)
+  group by run_id
+), cut as (
+  select s.run_id,
+         least(coalesce(min(case when s.stop_reason is not null then s.page_no end), 2147483647),
+               case when coalesce(min(case when s.page_no >= 1 then s.page_no end), 2) > 1 then 1
+                    else max(g.gap) end) as cutoff
+  from stop s left join gaps g using (run_id)
+  group by s.run_id
+), records as (
+  select run_id, page_no,
+         unnest(json_extract(body, '$.objekter[*]')) as rec,
+         generate_subscripts(json_extract(body, '$.objekter[*]'), 1) - 1 as position
+  from stop join cut using (run_id)
+  where page_no < cutoff
+)
+"""
+
+
+ACCEPT_PAGES_SQL = accepted_pages_sql("feature_pages") + """
+select s.run_id, s.page_no, s.returnert, s.stop_reason, s.page_no < c.cutoff as accepted
+from stop s join cut c using (run_id)
+"""
+
+SCAN_FEATURES_SQL = accepted_pages_sql("feature_pages") + """
+, scan as (
+  select run_id, page_no, cast(position as integer) as position,
+         cast(json_extract(rec, '$.id') as bigint) as id,
+         cast(json_extract(rec, '$.metadata.type.id') as integer) as type_id,
+         cast(json_extract(rec, '$.metadata.versjon') as integer) as versjon,
+         json_extract_string(rec, '$.metadata.startdato') as startdato,
+         json_extract_string(rec, '$.metadata.sluttdato') as sluttdato,
+         rec
+  from records
+)
+"""
+
+SCAN_SEGMENTS_SQL = accepted_pages_sql("segment_pages") + """
+, scan as (
+  select run_id, page_no, cast(position as integer) as position,
+         cast(json_extract(rec, '$.id') as bigint) as id,
+         cast(json_extract(rec, '$.veglenkesekvensid') as bigint) as veglenkesekvensid,
+         cast(json_extract(rec, '$.kommune') as integer) as kommune,
+         json_extract_string(rec, '$.vegsystemreferanse.vegsystem.fase') as fase,
+         cast(json_extract(rec, '$.vegsystemreferanse.vegsystem.nummer') as integer) as nummer,
+         cast(json_extract(rec, '$.lengde') as double) as lengde,
+         cast(json_extract(rec, '$.fylke') as integer) as fylke,
+         json_extract_string(rec, '$.veglenketype') as veglenketype,
+         json_extract_string(rec, '$.detaljniva') as detaljniva,
+         json_extract_string(rec, '$.startdato') as startdato,
+         json_extract_string(rec, '$.sluttdato') as sluttdato
+  from records
+)
+"""

@@ -1,0 +1,112 @@
+"""Page ledger: incremental page acceptance and record emission.
+
+State folders under ``state``:
+
+* ``landed/b=N``  -- landed rows of batch N (run_id, page_no, fetched_at,
+  request_url, body, ...), the store records are decoded from.
+* ``ledger/b=N``  -- paging metadata of those rows (see ``page_rows``).
+* ``emitted/b=N`` -- page keys whose records batch N emitted.
+* ``records/b=N`` -- records emitted by batch N.
+
+A page's records are emitted once the page is accepted: all pages before it
+in its run are known and none of them is terminal. A late page can
+therefore release the records of pages that landed before it. Batch N
+ignores emitted keys of batches >= N, so a replayed batch recomputes the
+same output and overwrites its own partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadspark.session import broadcast_if_small
+from roadspark.sources import pages as pg
+
+BATCH = "b"
+
+
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(path)
+    )
+
+
+def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # noqa: BLE001 - a missing folder means no state yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def committed_batches(spark: SparkSession, state: str) -> int:
+    """Number of batches whose ledger partition exists (next batch id)."""
+    ledger = _read(spark, f"{state}/ledger")
+    if ledger is None:
+        return 0
+    row = ledger.agg(F.max(BATCH)).first()
+    return 0 if row[0] is None else int(row[0]) + 1
+
+
+class PageLedger:
+    """Incremental acceptance of landed pages with exactly-once record output.
+
+    ``records_of`` turns accepted landed rows (one per page) into output
+    records; it receives a DataFrame with run_id, page_no, fetched_at,
+    request_url and body.
+    """
+
+    def __init__(self, state: str, records_of: Callable[[DataFrame], DataFrame]):
+        self.state = state
+        self.records_of = records_of
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one batch of landed rows and emit the records it releases."""
+        spark = batch.sparkSession
+        cols = [c for c in ("run_id", "page_no", "type_id", "request_url", "fetched_at", "body") if c in batch.columns]
+        _write(batch.select(*cols), f"{self.state}/landed", batch_id)
+        _write(pg.page_rows(batch.select(*cols)), f"{self.state}/ledger", batch_id)
+
+        ledger = spark.read.parquet(f"{self.state}/ledger").filter(F.col(BATCH) <= batch_id)
+        chosen = self._chosen_pages(ledger)
+        emitted = _read(spark, f"{self.state}/emitted")
+        fresh = chosen
+        if emitted is not None:
+            before = emitted.filter(F.col(BATCH) < batch_id).select("run_id", "page_no")
+            fresh = chosen.join(before, ["run_id", "page_no"], "left_anti")
+        keys = broadcast_if_small(fresh)
+        landed = spark.read.parquet(f"{self.state}/landed").filter(F.col(BATCH) <= batch_id)
+        bodies = landed.join(keys, ["run_id", "page_no", "fetched_at", BATCH]).dropDuplicates(["run_id", "page_no"])
+        _write(self.records_of(bodies.drop(BATCH)), f"{self.state}/records", batch_id)
+        _write(fresh.select("run_id", "page_no"), f"{self.state}/emitted", batch_id)
+
+    @staticmethod
+    def _chosen_pages(ledger: DataFrame) -> DataFrame:
+        """Accepted pages: run_id, page_no, fetched_at and batch of the first copy."""
+        first = F.min_by(F.struct("fetched_at", BATCH), F.struct("fetched_at", BATCH))
+        meta = ledger.drop(BATCH)
+        pages = pg.distinct_pages_of_rows(meta)
+        where = ledger.groupBy("run_id", "page_no").agg(first.alias("_f")).select(
+            "run_id", "page_no", F.col("_f.fetched_at").alias("fetched_at"), F.col(f"_f.{BATCH}").alias(BATCH)
+        )
+        cut = pg.run_cutoffs(pages).select("run_id", "cutoff")
+        accepted = pages.join(cut, "run_id").filter(F.col("page_no") < F.col("cutoff")).select("run_id", "page_no")
+        return accepted.join(where, ["run_id", "page_no"])
+
+    def records(self, spark: SparkSession) -> DataFrame | None:
+        """All records emitted so far."""
+        out = _read(spark, f"{self.state}/records")
+        return None if out is None else out.drop(BATCH)
+
+    def pages(self, spark: SparkSession) -> DataFrame | None:
+        """Distinct landed pages so far (see ``distinct_pages``)."""
+        ledger = _read(spark, f"{self.state}/ledger")
+        return None if ledger is None else pg.distinct_pages_of_rows(ledger.drop(BATCH))
