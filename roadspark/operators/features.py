@@ -78,6 +78,20 @@ class OutColumn:
     expr: Column
 
 
+def value_text(v: Column) -> Column:
+    """Text of an attribute value: strings as is, booleans 'true'/'false',
+    numbers as written.
+
+    A variant keeps a decimal's digits but drops trailing zeros of the
+    fraction, so a value written with a zero fraction ('75.0') comes back as
+    a decimal of scale 0; it gets its '.0' back here, which distinguishes it
+    from the integer 75.
+    """
+    kind = F.schema_of_variant(v)
+    zero_fraction = kind.startswith("DECIMAL") & kind.endswith(",0)")
+    return F.when(zero_fraction, F.concat(v.cast("string"), F.lit(".0"))).otherwise(v.cast("string"))
+
+
 def _attr_match(k: int) -> str:
     return f"_attr_{k}"
 
@@ -107,7 +121,7 @@ def attribute_columns(plan: TypePlan, with_quality: bool = True) -> list[OutColu
     for k, navn in plan.attributes:
         m = F.col(_attr_match(k))
         label = f"ET_{k}.{navn}"
-        out.append(OutColumn(f"ET_{k}", label, "attribute", m["verdi"].cast("string")))
+        out.append(OutColumn(f"ET_{k}", label, "attribute", value_text(m["verdi"])))
         if with_quality and navn is not None and GEOMETRY_MARKER in navn:
             for p in QUALITY_PARAMS:
                 key = p[0].lower() + p[1:]

@@ -90,3 +90,66 @@ def scan_features(data_dir: str) -> list[tuple]:
         tp = md.get("type") or {}
         out.append((run, p, i, rec.get("id"), tp.get("id"), md.get("versjon"), md.get("startdato"), md.get("sluttdato")))
     return out
+
+
+def raw_records(data_dir: str, table: str = "feature_pages"):
+    """Accepted records decoded with numbers kept as written (text)."""
+    acc, _ = accepted(rows(data_dir, table))
+    by_key = {(r["run_id"], r["page_no"]): r for r in distinct_pages(rows(data_dir, table)).values()}
+    for run, ps in acc.items():
+        for p, _ in ps:
+            d = json.loads(by_key[(run, p)]["body"], parse_float=str, parse_int=str)
+            for i, rec in enumerate(d.get("objekter") or []):
+                yield run, p, i, rec
+
+
+def as_int(v):
+    return None if v is None else int(v)
+
+
+def objs(lst):
+    return [x for x in lst if isinstance(x, dict)] if isinstance(lst, list) else None
+
+
+def field_list(lst, key, conv=lambda v: v):
+    o = objs(lst)
+    return None if o is None else [conv(x.get(key)) for x in o]
+
+
+def value_set(values):
+    if values is None:
+        return None
+    present = sorted({v for v in values if v is not None})
+    return present + ([None] if any(v is None for v in values) else [])
+
+
+def nested(x, *path):
+    for k in path:
+        if not isinstance(x, dict):
+            return None
+        x = x.get(k)
+    return x
+
+
+def verdi_text(v):
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return json.dumps(v, ensure_ascii=False)
+
+
+def first_with(lst, pred):
+    if not isinstance(lst, list):
+        return None
+    for x in lst:
+        if isinstance(x, dict) and pred(x):
+            return x
+    return None
+
+
+def catalogue(data_dir: str, type_id: int):
+    for r in rows(data_dir, "type_catalogue"):
+        if r["id"] == type_id:
+            return r
+    raise KeyError(type_id)
