@@ -20,6 +20,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over all task slots when its scan has fewer splits.
+
+    Landed page bodies and line geometry are parsed row by row; a small
+    table stored as one file would otherwise be parsed by one task. Large
+    inputs already have more splits than slots and are left as they are, so
+    their bodies are never shuffled.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

@@ -41,7 +41,8 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
 def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # noqa: BLE001 - a missing folder means no state yet
+    except Exception as exc:
+        # A missing folder means no state yet.
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
             return None
         raise

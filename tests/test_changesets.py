@@ -56,6 +56,7 @@ def test_remove_drops_repeated_versions_silently_and_is_idempotent(spark):
 
 def test_documents_order_entries_by_seq_and_keep_unicode(spark):
     reqs = spark.createDataFrame(
+        # Made-up requests: an odd non-ASCII date text and missing flags.
         [(9, "lukk", 5, 3, 1, None, "2020-01-0ø"), (2, "lukk", 5, 4, None, True, None)], REQ)
     doc = json.loads(cs.documents(cs.entries(reqs, cs.LUKK), "lukk").first().document)
     assert [e["nvdbId"] for e in doc["lukk"]["vegobjekter"]] == [4, 3]
