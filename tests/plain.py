@@ -153,3 +153,16 @@ def catalogue(data_dir: str, type_id: int):
         if r["id"] == type_id:
             return r
     raise KeyError(type_id)
+
+
+def latest_records(data_dir: str) -> dict:
+    """id -> newest record (highest versjon, null lowest; ties by landing spot)."""
+    best = {}
+    for run, p, i, rec in feature_records(data_dir):
+        md = rec.get("metadata") or {}
+        v = md.get("versjon")
+        k = (v is not None, v if v is not None else 0, tuple(-ord(c) for c in run), -p, -i)
+        rid = rec.get("id")
+        if rid not in best or k > best[rid][0]:
+            best[rid] = (k, rec)
+    return {rid: rec for rid, (_, rec) in best.items()}
