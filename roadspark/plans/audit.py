@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspark.operators.running import chain_positions, running_sum
-from roadspark.session import read_table, spread
+from roadspark.session import read_table, read_landed, spread
 from roadspark.sources import pages as pg
 
 
@@ -23,13 +23,13 @@ def fetched_totals_of(pages: DataFrame, cutoffs: DataFrame | None = None) -> Dat
 
 def fetched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of records returned per extract run, page by page."""
-    pages = pg.materialised_pages(spread(read_table(spark, data_dir, "feature_pages")))
+    pages = pg.materialised_pages(spread(read_landed(spark, data_dir, "feature_pages")))
     return fetched_totals_of(pages)
 
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: pages landed and kept, records kept and reported, how it ended."""
-    raw = spread(read_table(spark, data_dir, "feature_pages"))
+    raw = spread(read_landed(spark, data_dir, "feature_pages"))
     pages = pg.materialised_pages(raw)
     cut = pg.run_cutoffs(pages)
     landed = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_landed"), F.min("type_id").alias("type_id"))
@@ -68,7 +68,7 @@ def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_chain_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's position along its run's chain of next links from page 1."""
-    pages = pg.materialised_pages(spread(read_table(spark, data_dir, "feature_pages")))
+    pages = pg.materialised_pages(spread(read_landed(spark, data_dir, "feature_pages")))
     linked = pages.filter(
         F.col("is_object") & F.col("href").isNotNull() & (F.col("href") != "") & (F.col("href") != F.col("request_url"))
     ).select("run_id", "page_no", "href")

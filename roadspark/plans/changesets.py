@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspark.operators import changesets as cs
-from roadspark.session import cut_lineage, read_table, spread, work_dir
+from roadspark.session import cut_lineage, read_table, read_landed, spread, work_dir
 from roadspark.sinks.changesets import write_documents
 from roadspark.sources.changesets import readback
 
@@ -155,7 +155,7 @@ def cascade_close_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
     roots = cs.entries(_requests(spark, data_dir), cs.LUKK).filter(F.col("kaskadelukking") == cs.YES)
     roots = roots.select(F.col("seq").alias("root_seq"), F.col("nvdbId").alias("root_nvdbId"))
-    recs = pg.feature_records(spread(read_table(spark, data_dir, "feature_pages")), ("id", "metadata", "relasjoner"))
+    recs = pg.feature_records(spread(read_landed(spark, data_dir, "feature_pages")), ("id", "metadata", "relasjoner"))
     flat = recs.select(
         "run_id",
         "page_no",
@@ -190,7 +190,7 @@ def close_features_in_area(
     from roadspark.operators.versions import latest_rows
     from roadspark.sources import pages as pg
 
-    recs = pg.feature_records(spread(read_table(spark, data_dir, "feature_pages")), ("id", "metadata", "lokasjon"))
+    recs = pg.feature_records(spread(read_landed(spark, data_dir, "feature_pages")), ("id", "metadata", "lokasjon"))
     flat = recs.select(
         "run_id",
         "page_no",

@@ -17,7 +17,7 @@ from roadspark.operators import features as wide
 from roadspark.operators import location as loc
 from roadspark.operators import versions
 from roadspark.schemas import SCAN_PARTS
-from roadspark.session import cut_lineage, read_table, spread, work_dir
+from roadspark.session import cut_lineage, read_table, read_landed, spread, work_dir
 from roadspark.sinks.csv import export_table
 from roadspark.sources import catalogue as cat
 from roadspark.sources import pages as pg
@@ -28,7 +28,7 @@ KEYS = ["run_id", "page_no", "position"]
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feature_pages"))
+    return spread(read_landed(spark, data_dir, "feature_pages"))
 
 
 def _records(spark: SparkSession, data_dir: str, parts: tuple[str, ...] | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from roadspark.operators import filters as flt
 from roadspark.operators import segments as seg
 from roadspark.schemas import SEGMENT_FIELDS
-from roadspark.session import cut_lineage, read_table, spread, work_dir
+from roadspark.session import cut_lineage, read_table, read_landed, spread, work_dir
 from roadspark.sinks.csv import export_table
 from roadspark.sources import pages as pg
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pg.segment_records(spread(read_table(spark, data_dir, "segment_pages")))
+    return pg.segment_records(spread(read_landed(spark, data_dir, "segment_pages")))
 
 
 def scan_segments(spark: SparkSession, data_dir: str) -> DataFrame:

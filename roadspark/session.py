@@ -20,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of landed pages with each row's file path and row index.
+
+    The identity columns let page acceptance keep one of several identical
+    copies of a page without shuffling bodies.
+    """
+    files = read_table(spark, data_dir, name)
+    return files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a CPU-heavy input over all task slots when its scan has fewer splits.
 

@@ -45,6 +45,14 @@ COMPLETE_REASONS = (NO_RECORDS, NO_NEXT, SELF_LINK)
 SCAN_COLUMNS = ["run_id", "page_no", "position", "id", "type_id", "versjon", "startdato", "sluttdato"]
 
 
+# Physical identity of a landed row: its file and row position in the file.
+ROW_ID = ["_file", "_row"]
+
+
+def has_row_identity(df: DataFrame) -> bool:
+    return all(c in df.columns for c in ROW_ID)
+
+
 def is_json_object(body: Column, parsed: Column) -> Column:
     """True when ``body`` is one well-formed JSON object."""
     trimmed = F.trim(body)
@@ -64,7 +72,7 @@ def page_rows(raw: DataFrame) -> DataFrame:
     returnert, href, n_records.
     """
     parsed = F.from_json("body", PAGE_META_SCHEMA, JSON_OPTIONS)
-    extra = ["type_id"] if "type_id" in raw.columns else []
+    extra = [c for c in ("type_id", *ROW_ID) if c in raw.columns]
     p = raw.select("run_id", "page_no", "fetched_at", "request_url", *extra, "body", parsed.alias("_p"))
     obj = is_json_object(F.col("body"), F.col("_p"))
     meta = F.col("_p.metadata")
@@ -104,7 +112,8 @@ def distinct_pages(raw: DataFrame) -> DataFrame:
 def distinct_pages_of_rows(rows: DataFrame) -> DataFrame:
     """``distinct_pages`` from already extracted ``page_rows``."""
     value_cols = [c for c in rows.columns if c not in ("run_id", "page_no")]
-    first = F.min_by(F.struct(*value_cols), F.col("fetched_at"))
+    order = F.struct("fetched_at", *[c for c in ROW_ID if c in rows.columns])
+    first = F.min_by(F.struct(*value_cols), order)
     pages = rows.groupBy("run_id", "page_no").agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
     pages = pages.select("run_id", "page_no", *[F.col("_f")[c].alias(c) for c in value_cols], "copies")
     return pages.withColumn(
@@ -173,15 +182,19 @@ def accepted_bodies(raw: DataFrame, pages: DataFrame | None = None) -> DataFrame
     """
     pages = materialised_pages(raw) if pages is None else pages
     cutoffs = run_cutoffs(pages).select("run_id", "cutoff")
-    repeated = pages.filter(F.col("copies") > 1).select(
-        "run_id", "page_no", F.col("fetched_at").alias("_first_at")
-    )
+    identity = has_row_identity(raw) and has_row_identity(pages)
+    chosen = [F.col(c).alias(f"_first{c}") for c in ROW_ID] if identity else [F.col("fetched_at").alias("_first_at")]
+    repeated = pages.filter(F.col("copies") > 1).select("run_id", "page_no", *chosen)
     if pages.count() <= BROADCAST_MAX_ROWS:
         cutoffs, repeated = F.broadcast(cutoffs), F.broadcast(repeated)
     else:
         cutoffs, repeated = broadcast_if_small(cutoffs), broadcast_if_small(repeated)
     kept = raw.join(cutoffs, "run_id").filter(F.col("page_no") < F.col("cutoff")).drop("cutoff")
     kept = kept.join(repeated, ["run_id", "page_no"], "left")
+    if identity:
+        # One pass: a repeated page keeps exactly the landed row chosen as its first copy.
+        first = (F.col("_file") == F.col("_first_file")) & (F.col("_row") == F.col("_first_row"))
+        return kept.filter(F.col("_first_file").isNull() | first).drop("_first_file", "_first_row")
     single = kept.filter(F.col("_first_at").isNull())
     again = kept.filter(F.col("fetched_at") == F.col("_first_at")).dropDuplicates(["run_id", "page_no"])
     return single.unionByName(again).drop("_first_at")
