@@ -143,3 +143,53 @@ def documents(
         F.size("_items").alias("entry_count"),
         F.to_json(body, {"ignoreNullFields": "false"}).alias("document"),
     )
+
+
+def entry_json(op: Operation) -> Column:
+    """The entry object of ``op`` as compact JSON text (nulls kept)."""
+    return F.to_json(F.struct(*entry_columns(op)), {"ignoreNullFields": "false"})
+
+
+def documents_all_operations(
+    requests: DataFrame,
+    version: str = DEFAULT_CATALOGUE_VERSION,
+    ops: tuple[Operation, ...] = (LUKK, GJENOPPRETT, FJERN),
+) -> DataFrame:
+    """Documents of several operations in one pass over the requests.
+
+    The repeat rules become one aggregation keyed by operation, type,
+    feature and (for per-version operations) version; entries are rendered
+    to JSON per operation and grouped once per (operation, typeId).
+    Returns operation, typeId, entry_count, document.
+    """
+    names = [op.name for op in ops]
+    reqs = requests.filter(F.col("operation").isin(*names))
+    per_version = F.col("operation").isin(*[op.name for op in ops if op.per_version])
+    # Per-version operations key on the version too; the flag keeps their
+    # null versions apart from the version-less key of the other operations.
+    firsts = reqs.groupBy(
+        "operation", "typeId", "nvdbId", per_version.alias("_pv"), F.when(per_version, F.col("versjon")).alias("_v")
+    ).agg(F.min_by(F.struct("seq", "versjon", "kaskade", "lukkedato"), F.col("seq")).alias("_r"))
+    rows = firsts.select("operation", "typeId", "nvdbId", "_r.*")
+    text = None
+    for op in ops:
+        branch = F.when(F.col("operation") == op.name, entry_json(op))
+        text = branch if text is None else text.when(F.col("operation") == op.name, entry_json(op))
+    items = rows.select("operation", "typeId", F.struct("seq", text.alias("e")).alias("_i"))
+    grouped = items.groupBy("operation", "typeId").agg(F.array_sort(F.collect_list("_i")).alias("_items"))
+    body = F.concat(
+        F.lit('{"'),
+        F.col("operation"),
+        F.lit('":{"vegobjekter":['),
+        F.array_join(F.transform("_items", lambda x: x["e"]), ","),
+        F.lit(']},"datakatalogversjon":'),
+        F.lit(_json_string(version)),
+        F.lit("}"),
+    )
+    return grouped.select("operation", "typeId", F.size("_items").alias("entry_count"), body.alias("document"))
+
+
+def _json_string(text: str) -> str:
+    import json
+
+    return json.dumps(text, ensure_ascii=False)

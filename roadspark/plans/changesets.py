@@ -51,15 +51,7 @@ def dedup_object_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changeset_documents(spark: SparkSession, data_dir: str, datakatalogversjon: str = cs.DEFAULT_CATALOGUE_VERSION) -> DataFrame:
     """One document per operation and feature type over all three operations."""
-    reqs = _requests(spark, data_dir)
-    parts = []
-    for op in (cs.LUKK, cs.GJENOPPRETT, cs.FJERN):
-        docs = cs.documents(cs.entries(reqs, op), op.name, datakatalogversjon)
-        parts.append(docs.select(F.lit(op.name).alias("operation"), "typeId", "entry_count", "document"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return cs.documents_all_operations(_requests(spark, data_dir), datakatalogversjon)
 
 
 def build_changesets(

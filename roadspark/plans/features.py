@@ -55,7 +55,7 @@ def accept_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_feature_type(spark: SparkSession, data_dir: str, type_id: int = 9111) -> DataFrame:
     """Records whose own type (metadata.type.id) is ``type_id``."""
-    recs = _records(spark, data_dir, SCAN_PARTS)
+    recs = pg.feature_records(_pages(spark, data_dir), SCAN_PARTS, body_contains=str(type_id))
     return _scan_of(recs.filter(flt.feature_type_is(type_id)))
 
 
@@ -151,8 +151,8 @@ def feature_table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_records(spark: SparkSession, data_dir: str, type_id: int, parts: tuple[str, ...]):
     plan = cat.type_plan(read_table(spark, data_dir, "type_catalogue"), type_id)
-    recs = _records(spark, data_dir, parts).filter(flt.feature_type_is(type_id))
-    return recs, plan
+    recs = pg.feature_records(_pages(spark, data_dir), parts, body_contains=str(type_id))
+    return recs.filter(flt.feature_type_is(type_id)), plan
 
 
 def _pivot(records: DataFrame, plan: cat.TypePlan, cols: list[wide.OutColumn], groups: wide.ColumnGroups) -> DataFrame:
@@ -229,7 +229,7 @@ def wide_feature_table(
     """The wide table of one type and its written headers."""
     raw = _pages(spark, data_dir)
     plan = cat.type_plan(read_table(spark, data_dir, "type_catalogue"), type_id)
-    recs = pg.feature_records(raw, None, pages).filter(flt.feature_type_is(type_id))
+    recs = pg.feature_records(raw, None, pages, body_contains=str(type_id)).filter(flt.feature_type_is(type_id))
     return wide.feature_table(recs, plan, groups)
 
 

@@ -208,12 +208,22 @@ def page_records(bodies: DataFrame, record_type: T.DataType) -> DataFrame:
     )
 
 
-def feature_records(raw: DataFrame, parts: tuple[str, ...] | None = None, pages: DataFrame | None = None) -> DataFrame:
+def feature_records(
+    raw: DataFrame,
+    parts: tuple[str, ...] | None = None,
+    pages: DataFrame | None = None,
+    body_contains: str | None = None,
+) -> DataFrame:
     """Feature records of accepted pages, parsed with the declared record schema.
 
     ``parts`` limits the decoded record parts (see ``schemas.FEATURE_PARTS``).
+    ``body_contains`` skips decoding pages whose body text lacks that
+    substring (e.g. the digits of a wanted type id): a page without it cannot
+    hold a matching record. Acceptance still uses every page.
     """
-    return page_records(accepted_bodies(raw, pages), feature_record_schema(parts))
+    pages = materialised_pages(raw) if pages is None else pages
+    bodies = raw if body_contains is None else raw.filter(F.col("body").contains(body_contains))
+    return page_records(accepted_bodies(bodies, pages), feature_record_schema(parts))
 
 
 def scan_columns(records: DataFrame) -> list[Column]:

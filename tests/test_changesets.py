@@ -106,3 +106,17 @@ def test_readback_matches_plain(spark, small_dir):
     ok, msg = rows_equal([tuple(r) for r in entries.collect()], want)
     assert ok, msg
     assert sorted(r.path for r in quarantine.collect()) == sorted(bad)
+
+
+def test_one_pass_documents_equal_per_operation_documents(spark, odd_dir):
+    reqs = spark.read.parquet(os.path.join(odd_dir, "change_requests.parquet"))
+    together = {(r.operation, r.typeId): (r.entry_count, json.loads(r.document))
+                for r in cs.documents_all_operations(reqs).collect()}
+    apart = {}
+    for op in (cs.LUKK, cs.GJENOPPRETT, cs.FJERN):
+        for r in cs.documents(cs.entries(reqs, op), op.name).collect():
+            apart[(op.name, r.typeId)] = (r.entry_count, json.loads(r.document))
+    assert together == apart
+    for key, (_, doc) in together.items():
+        assert list(doc) == [key[0], "datakatalogversjon"]
+        assert [list(e) for e in doc[key[0]]["vegobjekter"]] == [list(e) for e in apart[key][1][key[0]]["vegobjekter"]]
