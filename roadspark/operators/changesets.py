@@ -154,13 +154,16 @@ def documents_all_operations(
     requests: DataFrame,
     version: str = DEFAULT_CATALOGUE_VERSION,
     ops: tuple[Operation, ...] = (LUKK, GJENOPPRETT, FJERN),
+    n_batches: int | None = None,
 ) -> DataFrame:
     """Documents of several operations in one pass over the requests.
 
     The repeat rules become one aggregation keyed by operation, type,
     feature and (for per-version operations) version; entries are rendered
-    to JSON per operation and grouped once per (operation, typeId).
-    Returns operation, typeId, entry_count, document.
+    to JSON per operation and grouped once per (operation, typeId), or per
+    (operation, typeId, batch) with ``batch = nvdbId mod n_batches`` when
+    ``n_batches`` is given, so a feature always lands in the same batch.
+    Returns operation, typeId, [batch,] entry_count, document.
     """
     names = [op.name for op in ops]
     reqs = requests.filter(F.col("operation").isin(*names))
@@ -175,8 +178,10 @@ def documents_all_operations(
     for op in ops:
         branch = F.when(F.col("operation") == op.name, entry_json(op))
         text = branch if text is None else text.when(F.col("operation") == op.name, entry_json(op))
-    items = rows.select("operation", "typeId", F.struct("seq", text.alias("e")).alias("_i"))
-    grouped = items.groupBy("operation", "typeId").agg(F.array_sort(F.collect_list("_i")).alias("_items"))
+    batch = [] if n_batches is None else [F.pmod(F.col("nvdbId"), F.lit(n_batches)).cast("int").alias("batch")]
+    keys = ["operation", "typeId"] + ([] if n_batches is None else ["batch"])
+    items = rows.select("operation", "typeId", *batch, F.struct("seq", text.alias("e")).alias("_i"))
+    grouped = items.groupBy(*keys).agg(F.array_sort(F.collect_list("_i")).alias("_items"))
     body = F.concat(
         F.lit('{"'),
         F.col("operation"),
@@ -186,7 +191,7 @@ def documents_all_operations(
         F.lit(_json_string(version)),
         F.lit("}"),
     )
-    return grouped.select("operation", "typeId", F.size("_items").alias("entry_count"), body.alias("document"))
+    return grouped.select(*keys, F.size("_items").alias("entry_count"), body.alias("document"))
 
 
 def _json_string(text: str) -> str:

@@ -117,17 +117,9 @@ def changeset_batches(
     apply per operation and type before batching. Documents are written one
     per line in folders by typeId.
     """
-    reqs = _requests(spark, data_dir)
-    parts = []
-    for op in (cs.LUKK, cs.GJENOPPRETT, cs.FJERN):
-        ent = cs.entries(reqs, op).withColumn("batch", F.pmod(F.col("nvdbId"), F.lit(n_batches)).cast("int"))
-        docs = cs.documents(ent, op.name, datakatalogversjon, ("typeId", "batch"))
-        parts.append(docs.select(F.lit(op.name).alias("operation"), "typeId", "batch", "entry_count", "document"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = cut_lineage(out)
-    write_documents(out, output or work_dir(spark, "changeset_batches"), ("operation", "typeId"))
+    docs = cs.documents_all_operations(_requests(spark, data_dir), datakatalogversjon, n_batches=n_batches)
+    out = cut_lineage(docs)
+    write_documents(out, output or work_dir(spark, "changeset_batches"))
     return out
 
 
