@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspark.session import broadcast_if_small
+from roadspark.session import broadcast_if_small, cut_lineage
 from roadspark.sources import pages as pg
 
 BATCH = "b"
@@ -76,15 +76,20 @@ class PageLedger:
         _write(batch.select(*cols), f"{self.state}/landed", batch_id)
         _write(pg.page_rows(batch.select(*cols)), f"{self.state}/ledger", batch_id)
 
+        # Acceptance only changes in runs that received pages in this batch.
+        touched = broadcast_if_small(batch.select("run_id").distinct())
         ledger = spark.read.parquet(f"{self.state}/ledger").filter(F.col(BATCH) <= batch_id)
-        chosen = self._chosen_pages(ledger)
+        chosen = self._chosen_pages(ledger.join(touched, "run_id", "left_semi"))
         emitted = _read(spark, f"{self.state}/emitted")
         fresh = chosen
         if emitted is not None:
             before = emitted.filter(F.col(BATCH) < batch_id).select("run_id", "page_no")
             fresh = chosen.join(before, ["run_id", "page_no"], "left_anti")
+        fresh = cut_lineage(fresh)
         keys = broadcast_if_small(fresh)
-        landed = spark.read.parquet(f"{self.state}/landed").filter(F.col(BATCH) <= batch_id)
+        # Read only the landed batches that hold released pages (partition pruning).
+        sources = [r[0] for r in fresh.select(BATCH).distinct().collect()]
+        landed = spark.read.parquet(f"{self.state}/landed").filter(F.col(BATCH).isin(sources))
         bodies = landed.join(keys, ["run_id", "page_no", "fetched_at", BATCH]).dropDuplicates(["run_id", "page_no"])
         _write(self.records_of(bodies.drop(BATCH)), f"{self.state}/records", batch_id)
         _write(fresh.select("run_id", "page_no"), f"{self.state}/emitted", batch_id)
