@@ -1,0 +1,70 @@
+"""Key-bucketed state tables rewritten one bucket at a time.
+
+A table is stored as ``bucket=<k>`` Parquet folders, ``k = pmod(hash(keys),
+n)``. A merge reads only the buckets its update touches, materialises them
+in the checkpoint folder (so the read does not race the overwrite), merges,
+and writes them back with dynamic partition overwrite. Work per batch
+follows the batch's keys, not the table size. Merges used here are
+idempotent per key, so a batch replayed after a partial write converges to
+the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadspark.session import cut_lineage
+
+BUCKET = "bucket"
+# Rows with ``_live`` false only mark a rewritten bucket, so a bucket whose
+# rows all went away is still overwritten (dynamic overwrite leaves
+# partitions without output rows untouched).
+LIVE = "_live"
+
+
+def bucket_of(keys: list[str], n_buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+
+
+class BucketedTable:
+    def __init__(self, path: str, keys: list[str], n_buckets: int = 64):
+        self.path = path
+        self.keys = keys
+        self.n_buckets = n_buckets
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.parquet(self.path).filter(F.col(LIVE)).drop(BUCKET, LIVE)
+        except Exception as exc:
+            # A missing folder means an empty table.
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Rewrite the buckets of ``updates``: ``combine(old rows of those buckets, updates)``."""
+        spark = updates.sparkSession
+        tagged = updates.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets))
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = None
+        try:
+            stored = spark.read.parquet(self.path)
+            old = cut_lineage(stored.filter(F.col(BUCKET).isin(touched) & F.col(LIVE))).drop(BUCKET, LIVE)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+        merged = combine(old, tagged.drop(BUCKET))
+        live = merged.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets)).withColumn(LIVE, F.lit(True))
+        marks = spark.createDataFrame([(k, False) for k in touched], f"{BUCKET} int, {LIVE} boolean")
+        (
+            live.unionByName(marks, allowMissingColumns=True)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadspark.operators.versions import merge_current
-from roadspark.streaming.ledger import BATCH, _read, _write
+from roadspark.streaming.buckets import BucketedTable
 
 VALUE_COLUMNS = ["type_id", "versjon", "startdato", "sluttdato", "sist_modifisert"]
 
@@ -27,30 +27,20 @@ def record_batch(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current(batch: DataFrame, state: str) -> int:
-    """Merge one batch into the table under ``state``; returns the new version.
+def upsert_current(batch: DataFrame, state: str, n_buckets: int = 64) -> None:
+    """Merge one batch of records into the current-state table under ``state``.
 
     Per feature id the highest version wins (null lowest), then the latest
     fetched_at, then the greatest (run_id, page_no, position). The order is
     total, so merging the same batch again changes nothing and the result
-    does not depend on how input is cut into batches.
+    does not depend on how input is cut into batches. Only the key buckets
+    the batch touches are rewritten.
     """
-    spark = batch.sparkSession
-    table = _read(spark, f"{state}/current")
-    version = 0
-    old = None
-    if table is not None:
-        last = table.agg(F.max(BATCH)).first()[0]
-        version = int(last) + 1
-        old = table.filter(F.col(BATCH) == last).drop(BATCH)
-    _write(merge_current(old, batch, VALUE_COLUMNS), f"{state}/current", version)
-    return version
+    table = BucketedTable(f"{state}/current", ["nvdbId"], n_buckets)
+    table.merge(batch, lambda old, upd: merge_current(old, upd, VALUE_COLUMNS))
 
 
 def current_table(spark, state: str) -> DataFrame | None:
-    """The latest version: nvdbId, type_id, versjon, startdato, sluttdato, sist_modifisert."""
-    table = _read(spark, f"{state}/current")
-    if table is None:
-        return None
-    last = table.agg(F.max(BATCH)).first()[0]
-    return table.filter(F.col(BATCH) == last).select("nvdbId", *VALUE_COLUMNS)
+    """The current table: nvdbId, type_id, versjon, startdato, sluttdato, sist_modifisert."""
+    table = BucketedTable(f"{state}/current", ["nvdbId"]).read(spark)
+    return None if table is None else table.select("nvdbId", *VALUE_COLUMNS)

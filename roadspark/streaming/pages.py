@@ -19,6 +19,7 @@ from roadspark.operators import segments as seg
 from roadspark.schemas import SCAN_PARTS, SEGMENT_PAGE_SCHEMA, feature_record_schema
 from roadspark.session import broadcast_if_small
 from roadspark.sources import pages as pg
+from roadspark.streaming.buckets import BucketedTable
 from roadspark.streaming.ledger import BATCH, PageLedger, _read, _write, committed_batches
 
 
@@ -79,24 +80,29 @@ def ingested_records(spark: SparkSession, state: str) -> DataFrame | None:
 def progress_stream(stream: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep per-run running fetched totals current as pages land in any order.
 
-    Each micro-batch adds its pages' metadata to the ledger and writes a new
-    totals snapshot ``totals/b=N``; the latest snapshot is the current state.
+    Each micro-batch adds its pages' metadata to the ledger and recomputes
+    the totals of the runs it touched, rewriting only their buckets.
     """
     from roadspark.plans.audit import fetched_totals_of
 
+    table = BucketedTable(f"{state}/totals", ["run_id"])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write(pg.page_rows(batch), f"{state}/ledger", batch_id)
+        runs = broadcast_if_small(batch.select("run_id").distinct())
         rows = spark.read.parquet(f"{state}/ledger").filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        _write(fetched_totals_of(pg.distinct_pages_of_rows(rows)), f"{state}/totals", batch_id)
+        fresh = fetched_totals_of(pg.distinct_pages_of_rows(rows.join(runs, "run_id", "left_semi")))
+
+        def combine(old, _runs):
+            return fresh if old is None else old.join(runs, "run_id", "left_anti").unionByName(fresh)
+
+        table.merge(batch.select("run_id").distinct(), combine)
 
     return _run(stream, state, handle, trigger_once)
 
 
 def current_totals(spark: SparkSession, state: str) -> DataFrame | None:
-    """The latest running-totals snapshot."""
-    totals = _read(spark, f"{state}/totals")
-    if totals is None:
-        return None
-    last = totals.agg(F.max(BATCH)).first()[0]
-    return totals.filter(F.col(BATCH) == last).drop(BATCH)
+    """The current running totals: run_id, page_no, returnert, total."""
+    table = BucketedTable(f"{state}/totals", ["run_id"]).read(spark)
+    return None if table is None else table.select("run_id", "page_no", "returnert", "total")

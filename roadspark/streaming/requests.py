@@ -2,11 +2,11 @@
 
 * ``violations_stream``: the close/restore violations table kept current.
   Each micro-batch re-derives the groups it touches from the request
-  ledger and rewrites the table as a new snapshot, so a request flagged
-  earlier is withdrawn when a lower seq for its feature arrives later.
+  ledger and rewrites only their buckets, so a request flagged earlier is
+  withdrawn when a lower seq for its feature arrives later.
 * ``remove_dedup_stream``: the first remove request per feature version,
   from a stateful streaming aggregation (``min_by`` per group, update
-  mode) merged into a snapshot table.
+  mode) merged into the touched buckets of the dedup table.
 """
 
 from __future__ import annotations
@@ -17,24 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadspark.operators import changesets as cs
 from roadspark.session import broadcast_if_small
-from roadspark.streaming.ledger import BATCH, _read, _write
+from roadspark.streaming.buckets import BucketedTable
+from roadspark.streaming.ledger import BATCH, _write
 
 GROUP = ["operation", "typeId", "nvdbId"]
 VERSION_GROUP = ["typeId", "nvdbId", "versjon"]
 
 
-def _latest_snapshot(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    snap = _read(spark, path)
-    if snap is None:
-        return None
-    snap = snap.filter(F.col(BATCH) < before)
-    last = snap.agg(F.max(BATCH)).first()[0]
-    return None if last is None else snap.filter(F.col(BATCH) == last).drop(BATCH)
-
-
 def violations_stream(stream: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep ``violations`` current as close and restore requests stream in."""
 
+    table = BucketedTable(f"{state}/violations", GROUP)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         reqs = batch.filter(F.col("operation").isin(cs.LUKK.name, cs.GJENOPPRETT.name)).select(
@@ -44,9 +38,12 @@ def violations_stream(stream: DataFrame, state: str, trigger_once: bool = True)
         ledger = spark.read.parquet(f"{state}/requests").filter(F.col(BATCH) <= batch_id).drop(BATCH)
         touched = broadcast_if_small(reqs.select(*GROUP).distinct())
         redone = cs.duplicate_object_violations(ledger.join(touched, GROUP, "left_semi"))
-        old = _latest_snapshot(spark, f"{state}/violations", batch_id)
-        snap = redone if old is None else old.join(touched, GROUP, "left_anti").unionByName(redone)
-        _write(snap, f"{state}/violations", batch_id)
+
+        def combine(old, _updates):
+            return redone if old is None else old.join(touched, GROUP, "left_anti").unionByName(redone)
+
+        # Buckets follow the touched groups, including groups left without violations.
+        table.merge(reqs.select(*GROUP).distinct(), combine)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/_stream")
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
@@ -61,21 +58,25 @@ def remove_dedup_stream(stream: DataFrame, state: str, trigger_once: bool = True
         .select(*VERSION_GROUP, F.col("_r.seq").alias("seq"), F.col("_r.kaskade").alias("kaskade"))
     )
 
+    table = BucketedTable(f"{state}/dedup", VERSION_GROUP)
+
     def handle(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        old = _latest_snapshot(spark, f"{state}/dedup", batch_id)
-        keys = updated.select(*VERSION_GROUP)
-        if old is None:
-            snap = updated
-        else:
-            # Null versions are one group: match keys null-safely.
-            cond = [old[k].eqNullSafe(keys[k]) for k in VERSION_GROUP]
-            snap = old.join(broadcast_if_small(keys), cond, "left_anti").unionByName(updated)
-        _write(snap.select("seq", *VERSION_GROUP, "kaskade"), f"{state}/dedup", batch_id)
+        def combine(old, upd):
+            upd = upd.select("seq", *VERSION_GROUP, "kaskade")
+            if old is None:
+                return upd
+            both = old.select("seq", *VERSION_GROUP, "kaskade").unionByName(upd)
+            # Null versions are one group; groupBy treats nulls as equal keys.
+            kept = both.groupBy(*VERSION_GROUP).agg(F.min_by(F.struct("seq", "kaskade"), F.col("seq")).alias("_r"))
+            return kept.select(F.col("_r.seq").alias("seq"), *VERSION_GROUP, F.col("_r.kaskade").alias("kaskade"))
+
+        table.merge(updated, combine)
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{state}/_stream")
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def current_snapshot(spark: SparkSession, state: str, name: str) -> DataFrame | None:
-    return _latest_snapshot(spark, f"{state}/{name}", 1 << 62)
+    """The current violations or dedup table of a stream's state."""
+    keys = GROUP if name == "violations" else VERSION_GROUP
+    return BucketedTable(f"{state}/{name}", keys).read(spark)
