@@ -8,6 +8,7 @@ per element of ``objekter``, with (run_id, page_no, position) as their key.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -287,7 +288,13 @@ def export_txt(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataF
     return export_csv(spark, data_dir, type_id, "TXT")
 
 
-def feature_tables_all_types(spark: SparkSession, data_dir: str, output: str | None = None, file_type: str = "csv") -> DataFrame:
+def feature_tables_all_types(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file_type: str = "csv",
+    parallel_types: int = 4,
+) -> DataFrame:
     """One wide table per catalogue type, each written as ``feature_extract`` does.
 
     Pages are parsed once: accepted records are written partitioned by
@@ -302,13 +309,19 @@ def feature_tables_all_types(spark: SparkSession, data_dir: str, output: str | N
     by_type = recs.select("run_id", "page_no", "position", F.col("rec.metadata.type.id").alias("type_id"), "rec")
     by_type.filter(F.col("type_id").isNotNull()).write.partitionBy("type_id").parquet(f"{out}/records")
     stored = spark.read.parquet(f"{out}/records")
-    summary = []
-    for plan in plans:
+
+    def export_one(plan: cat.TypePlan) -> tuple[int, int, str]:
+        # Partition pruning: each type reads only its own records folder.
         part = stored.filter(F.col("type_id") == plan.type_id)
         table, headers = wide.feature_table(part, plan)
         path = f"{out}/tables/type_id={plan.type_id}"
         export_table(table, path, headers, file_type)
-        summary.append((plan.type_id, len(headers), path))
+        return plan.type_id, len(headers), path
+
+    # Types are independent jobs; submitting a few at once keeps the cluster
+    # busy when single types are small.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_types, len(plans)))) as pool:
+        summary = list(pool.map(export_one, plans))
     counts = stored.groupBy("type_id").agg(F.count(F.lit(1)).alias("row_count"))
     listed = spark.createDataFrame(summary, "type_id int, column_count int, path string")
     return listed.join(counts, "type_id", "left").select(
