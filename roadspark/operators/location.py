@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadspark.functions.arrays import field_list, has_key, objects, value_set
+from roadspark.functions.arrays import field_list, has_key, value_set
 
 LOC = "rec.lokasjon"
 
@@ -98,5 +98,4 @@ __all__ = [
     "placement_summary",
     "location_group",
     "LOCATION_ORDER",
-    "objects",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspark.operators.running import chain_positions, running_sum
-from roadspark.session import read_table, read_landed, spread
+from roadspark.session import read_landed, spread
 from roadspark.sources import pages as pg
 
 

@@ -38,7 +38,7 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:
