@@ -370,3 +370,17 @@ from (
   union all
   select id as type_id, 'child' as role, unnest(relasjonstyper.barn) as r,
          generate_subscripts(relasjonstyper.barn, 1) as i from type_catalogue)"""
+FEATURES_BY_ROAD_REFERENCE_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT + """
+ where coalesce(list_bool_or(list_transform(
+         json_extract(rec, '$.lokasjon.vegsystemreferanser[*]'),
+         lambda x: json_type(x) = 'OBJECT' and (
+              json_extract_string(x, '$.vegsystem.vegkategori') = 'P'
+           or (json_extract_string(x, '$.vegsystem.vegkategori') = 'E'
+               and json_extract_string(x, '$.vegsystem.fase') = 'V'
+               and try_cast(json_extract(x, '$.vegsystem.nummer') as integer) = 6)
+           or (json_extract_string(x, '$.vegsystem.vegkategori') = 'R'
+               and json_extract_string(x, '$.vegsystem.fase') = 'V'
+               and try_cast(json_extract(x, '$.vegsystem.nummer') as integer) = 12)
+           or (json_extract_string(x, '$.vegsystem.vegkategori') = 'F'
+               and json_extract_string(x, '$.vegsystem.fase') = 'V'
+               and try_cast(json_extract(x, '$.vegsystem.nummer') as integer) = 1234)))), false)"""

@@ -147,3 +147,12 @@ SEGMENT_SNAPSHOT_AT_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + """, startdato, slut
    and (sluttdato is null or try_cast(sluttdato as date) > date '2010-01-01')"""
 SEGMENTS_BY_LINK_TYPE_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + ", veglenketype from scan where veglenketype in ('Hoved', 'Detaljert')"
 SEGMENTS_BY_DETAIL_LEVEL_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + ", detaljniva from scan where detaljniva in ('VT', 'VTKB')"
+SEGMENTS_BY_ROAD_REFERENCE_SQL = pg.SCAN_SEGMENTS_SQL + """
+, refs as (
+  select *, json_extract_string(rec, '$.vegsystemreferanse.vegsystem.vegkategori') as vegkategori
+  from scan join records using (run_id, page_no, position)
+)
+""" + _SEG_OUT + """ from refs
+ where vegkategori in ('K', 'P', 'S')
+    or (vegkategori = 'E' and fase = 'V' and nummer = 6)
+    or (vegkategori = 'R' and fase = 'V' and nummer = 12)"""

@@ -23,6 +23,8 @@ CASES = {
     "catalogue_relationships": (features.catalogue_relationships, features.CATALOGUE_RELATIONSHIPS_SQL),
     "fetched_totals": (audit.fetched_totals, audit.FETCHED_TOTALS_SQL),
     "scan_segments": (network.scan_segments, network.SCAN_SEGMENTS_SQL),
+    "segments_by_road_reference": (network.segments_by_road_reference, network.SEGMENTS_BY_ROAD_REFERENCE_SQL),
+    "features_by_road_reference": (features.features_by_road_reference, features.FEATURES_BY_ROAD_REFERENCE_SQL),
     "drop_test_roads": (network.drop_test_roads, network.DROP_TEST_ROADS_SQL),
     "drivable_roads": (network.drivable_roads, network.DRIVABLE_ROADS_SQL),
     "segments_by_county": (network.segments_by_county, network.SEGMENTS_BY_COUNTY_SQL),
