@@ -156,3 +156,44 @@ SEGMENTS_BY_ROAD_REFERENCE_SQL = pg.SCAN_SEGMENTS_SQL + """
  where vegkategori in ('K', 'P', 'S')
     or (vegkategori = 'E' and fase = 'V' and nummer = 6)
     or (vegkategori = 'R' and fase = 'V' and nummer = 12)"""
+
+
+def _flat_field_sql(path: str, type_: str) -> str:
+    """DuckDB expression for one segment key path, typed like ``SEGMENT_FIELDS``."""
+    json_path = "$." + path
+    if type_ == "string":
+        expr = f"json_extract_string(rec, '{json_path}')"
+    elif type_ == "array<string>":
+        expr = f"cast(json_extract(rec, '{json_path}') as varchar[])"
+    else:
+        sql_type = {"bigint": "bigint", "int": "integer", "double": "double"}[type_]
+        expr = f"try_cast(json_extract(rec, '{json_path}') as {sql_type})"
+    return f"{expr} as {seg.flat_name(path)}"
+
+
+_FLAT_FIELDS_SQL = ",\n  ".join(_flat_field_sql(p, t) for p, t in SEGMENT_FIELDS)
+FLATTEN_RECORDS_SQL = pg.accepted_pages_sql("segment_pages") + f"""
+select run_id, page_no, cast(position as integer) as position,
+  {_FLAT_FIELDS_SQL}
+from records"""
+ROAD_NETWORK_EXTRACT_SQL = pg.accepted_pages_sql("segment_pages") + f"""
+select {_FLAT_FIELDS_SQL}
+from records
+where json_extract_string(rec, '$.vegsystemreferanse.vegsystem.fase') = 'V'
+  and try_cast(json_extract(rec, '$.vegsystemreferanse.vegsystem.nummer') as integer) is distinct from 99999"""
+UNION_PAGES_SQL = """
+select run_id, page_no, fetched_at, cast(position as integer) as position,
+       try_cast(json_extract(rec, '$.id') as bigint) as id,
+       json_extract_string(rec, '$.sluttdato') as sluttdato,
+       cast(json_extract(rec, '$.feltoversikt') as varchar[]) as feltoversikt
+from (
+  select run_id, page_no, fetched_at,
+         unnest(json_extract(body, '$.objekter[*]')) as rec,
+         generate_subscripts(json_extract(body, '$.objekter[*]'), 1) - 1 as position
+  from segment_pages
+  where coalesce(try(json_valid(body)) and json_type(try_cast(body as json)) = 'OBJECT', false))"""
+COUNTY_NETWORK_AT_DATE_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + """, veglenketype, detaljniva from scan
+ where nummer is distinct from 99999 and fase = 'V' and fylke = 61
+   and try_cast(startdato as date) <= date '2020-01-01'
+   and (sluttdato is null or try_cast(sluttdato as date) > date '2020-01-01')
+   and veglenketype in ('Hoved', 'Detaljert') and detaljniva in ('VT', 'VTKB')"""

@@ -23,6 +23,10 @@ CASES = {
     "catalogue_relationships": (features.catalogue_relationships, features.CATALOGUE_RELATIONSHIPS_SQL),
     "fetched_totals": (audit.fetched_totals, audit.FETCHED_TOTALS_SQL),
     "scan_segments": (network.scan_segments, network.SCAN_SEGMENTS_SQL),
+    "flatten_records": (network.flatten_records, network.FLATTEN_RECORDS_SQL),
+    "road_network_extract": (network.road_network_extract, network.ROAD_NETWORK_EXTRACT_SQL),
+    "union_pages": (network.union_pages, network.UNION_PAGES_SQL),
+    "county_network_at_date": (network.county_network_at_date, network.COUNTY_NETWORK_AT_DATE_SQL),
     "segments_by_road_reference": (network.segments_by_road_reference, network.SEGMENTS_BY_ROAD_REFERENCE_SQL),
     "features_by_road_reference": (features.features_by_road_reference, features.FEATURES_BY_ROAD_REFERENCE_SQL),
     "drop_test_roads": (network.drop_test_roads, network.DROP_TEST_ROADS_SQL),
