@@ -384,3 +384,38 @@ FEATURES_BY_ROAD_REFERENCE_SQL = pg.SCAN_FEATURES_SQL + _SCAN_OUT + """
            or (json_extract_string(x, '$.vegsystem.vegkategori') = 'F'
                and json_extract_string(x, '$.vegsystem.fase') = 'V'
                and try_cast(json_extract(x, '$.vegsystem.nummer') as integer) = 1234)))), false)"""
+
+
+def _objects_sql(path: str) -> str:
+    return (f"case when json_type(json_extract(rec, '{path}')) = 'ARRAY' then list_filter("
+            f"json_extract(rec, '{path}[*]'), lambda x: json_type(x) = 'OBJECT') end")
+
+
+def _field_list_sql(path: str, key: str, cast: str | None = None) -> str:
+    value = f"json_extract_string(x, '$.{key}')"
+    if cast:
+        value = f"try_cast(json_extract(x, '$.{key}') as {cast})"
+    return f"list_transform({_objects_sql(path)}, lambda x: {value})"
+
+
+LOCATION_LISTS_SQL = pg.SCAN_FEATURES_SQL + f"""
+select run_id, page_no, position, id as nvdbId,
+  {_field_list_sql('$.lokasjon.kontraktsområder', 'navn')} as Kontraktsomrader,
+  {_field_list_sql('$.lokasjon.vegforvaltere', 'vegforvalter')} as Vegforvaltere,
+  {_field_list_sql('$.lokasjon.adresser', 'navn')} as Adresser,
+  {_field_list_sql('$.lokasjon.adresser', 'adressekode', 'integer')} as Adressekoder,
+  {_field_list_sql('$.lokasjon.riksvegruter', 'riksvegrute')} as Riksvegruter
+from scan"""
+
+
+def _has_key_sql(key: str) -> str:
+    refs = _objects_sql("$.lokasjon.vegsystemreferanser")
+    return f"coalesce(list_bool_or(list_transform({refs}, lambda x: json_extract(x, '$.{key}') is not null)), false)"
+
+
+ROAD_REFERENCE_FLAGS_SQL = pg.SCAN_FEATURES_SQL + f"""
+select run_id, page_no, position, id as nvdbId,
+  {_has_key_sql('strekning')} as Strekning,
+  {_has_key_sql('kryssystem')} as Kryssystem,
+  {_has_key_sql('sideanlegg')} as Sideanlegg
+from scan"""
