@@ -11,7 +11,7 @@ from tests import plain
 from tests.compare import rows_equal
 from tests.conftest import data_root
 
-SCALES = ["odd", "sf0.01"]
+SCALES = ["odd", "sf0.01"] + (["sf0.1"] if os.environ.get("ROADSPARK_LARGE_TESTS") else [])
 
 
 def _dir(scale):

@@ -46,7 +46,10 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+SCALES = ["odd", "sf0.01"] + (["sf0.1"] if os.environ.get("ROADSPARK_LARGE_TESTS") else [])
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, scale):
     data_dir = os.path.join(data_root(), scale)
