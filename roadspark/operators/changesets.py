@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadspark.session import broadcast_if_small, cut_lineage
+
 # Catalogue version used when the caller gives none.
 DEFAULT_CATALOGUE_VERSION = "2.41"
 
@@ -108,8 +110,10 @@ def duplicate_object_violations(requests: DataFrame, ops: tuple[str, ...] = ("lu
     """
     reqs = requests.filter(F.col("operation").isin(*ops))
     keys = ["operation", "typeId", "nvdbId"]
-    firsts = reqs.groupBy(*keys).agg(F.min("seq").alias("first_seq"))
-    joined = reqs.join(firsts, keys).filter(F.col("seq") > F.col("first_seq"))
+    # One row per requested feature: broadcast when a count proves it small,
+    # else a shuffle join whose hot-feature partitions adaptive execution splits.
+    firsts = cut_lineage(reqs.groupBy(*keys).agg(F.min("seq").alias("first_seq")))
+    joined = reqs.join(broadcast_if_small(firsts), keys).filter(F.col("seq") > F.col("first_seq"))
     return joined.select(
         "seq", "operation", "typeId", "nvdbId", "versjon", "first_seq",
         violation_label(F.col("nvdbId"), F.col("versjon")).alias("label"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadspark.session import cut_lineage
+from roadspark.session import broadcast_if_small, cut_lineage
 
 
 def descendants(roots: DataFrame, links: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -22,6 +22,8 @@ def descendants(roots: DataFrame, links: DataFrame, max_depth: int | None = None
     itself is never listed, even on a cycle. ``max_depth`` stops early when
     set; by default the search runs until no new node is reached.
     """
+    # The link table is read every round: broadcast it when proven small.
+    links = broadcast_if_small(links)
     frontier = roots.select("root_seq", "root_nvdbId", F.col("root_nvdbId").alias("node"))
     reached = None
     depth = 0

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadspark.session import cut_lineage
+from roadspark.session import broadcast_if_small, cut_lineage
 
 BLOCK_ROWS = 4096
 
@@ -49,7 +49,7 @@ def chain_positions(heads: DataFrame, successors: DataFrame, key: str, node: str
     reached = cut_lineage(reached)
     jump = cut_lineage(jump)
     while True:
-        ahead = reached.join(jump, [key, "node"]).select(
+        ahead = reached.join(broadcast_if_small(jump), [key, "node"]).select(
             key, F.col("next").alias("node"), (F.col("position") + F.lit(step)).alias("position")
         )
         merged = reached.unionByName(ahead).groupBy(key, "node").agg(F.min("position").alias("position"))
