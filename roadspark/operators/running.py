@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadspark.session import broadcast_if_small, cut_lineage
+from roadspark.session import BROADCAST_MAX_ROWS, cut_lineage
 
 BLOCK_ROWS = 4096
 
@@ -48,17 +48,24 @@ def chain_positions(heads: DataFrame, successors: DataFrame, key: str, node: str
     step = 1
     reached = cut_lineage(reached)
     jump = cut_lineage(jump)
+    n_reached = reached.count()
     while True:
-        ahead = reached.join(broadcast_if_small(jump), [key, "node"]).select(
+        # One count per table per round: the broadcast decision and the stop test.
+        n_jump = jump.count()
+        lookup = F.broadcast(jump) if n_jump <= BROADCAST_MAX_ROWS else jump
+        ahead = reached.join(lookup, [key, "node"]).select(
             key, F.col("next").alias("node"), (F.col("position") + F.lit(step)).alias("position")
         )
         merged = reached.unionByName(ahead).groupBy(key, "node").agg(F.min("position").alias("position"))
         merged = cut_lineage(merged)
-        grew = merged.count() > reached.count()
+        n_merged = merged.count()
         reached = merged
-        if not grew:
+        if n_merged == n_reached or n_jump == 0:
             break
-        nxt_jump = jump.alias("a").join(jump.alias("b"), (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.next") == F.col("b.node")))
+        n_reached = n_merged
+        nxt_jump = jump.alias("a").join(
+            lookup.alias("b"), (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.next") == F.col("b.node"))
+        )
         jump = cut_lineage(nxt_jump.select(F.col(f"a.{key}").alias(key), F.col("a.node").alias("node"), F.col("b.next").alias("next")))
         step *= 2
     return reached
