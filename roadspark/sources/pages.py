@@ -17,8 +17,10 @@ Plan shape, chosen for very large landings:
   ``(run_id, page_no)``, so a run holding a large share of all pages does not
   land in one task.
 * Records are read from the landed rows after a size-checked broadcast join
-  with the per-run cut-offs. Only pages landed more than once are shuffled to
-  keep a single copy.
+  with the per-run cut-offs, in one pass. A page landed more than once keeps
+  the copy fetched first; when the landed rows carry their file path and row
+  index (``session.read_landed``) that copy is picked by position, otherwise
+  only the repeated pages are shuffled to keep one copy.
 """
 
 from __future__ import annotations
@@ -45,11 +47,13 @@ COMPLETE_REASONS = (NO_RECORDS, NO_NEXT, SELF_LINK)
 SCAN_COLUMNS = ["run_id", "page_no", "position", "id", "type_id", "versjon", "startdato", "sluttdato"]
 
 
-# Physical identity of a landed row: its file and row position in the file.
+# Physical identity of a landed row: its file and row position in the file
+# (see ``session.read_landed``).
 ROW_ID = ["_file", "_row"]
 
 
 def has_row_identity(df: DataFrame) -> bool:
+    """True when ``df`` carries the file path and row index of each landed row."""
     return all(c in df.columns for c in ROW_ID)
 
 
