@@ -419,3 +419,33 @@ select run_id, page_no, position, id as nvdbId,
   {_has_key_sql('kryssystem')} as Kryssystem,
   {_has_key_sql('sideanlegg')} as Sideanlegg
 from scan"""
+
+
+def feature_extract_at(
+    spark: SparkSession,
+    data_dir: str,
+    type_id: int = 9107,
+    tidspunkt: str = "2020-01-01",
+    output: str | None = None,
+    file_type: str = "csv",
+) -> DataFrame:
+    """Wide table of one type as it stood on a date, written as CSV.
+
+    The extract's date parameter with latest versions only: records valid on
+    ``tidspunkt`` (start on or before, end absent or after), then per
+    feature id the highest such version (ties to the earliest landing spot).
+    One shuffle by feature id, with map-side partial aggregation.
+    """
+    raw = _pages(spark, data_dir)
+    pages = pg.materialised_pages(raw)
+    plan = cat.type_plan(read_table(spark, data_dir, "type_catalogue"), type_id)
+    recs = pg.feature_records(raw, None, pages, body_contains=str(type_id))
+    recs = recs.filter(flt.feature_type_is(type_id) & flt.feature_valid_on(tidspunkt))
+    keyed = recs.select(
+        F.col("rec.id").alias("id"), F.col("rec.metadata.versjon").alias("versjon"), *KEYS, "rec"
+    )
+    newest = keyed.groupBy("id").agg(F.min_by(F.struct(*KEYS, "rec"), versions.newest_first_key()).alias("_r"))
+    table, headers = wide.feature_table(newest.select("_r.*"), plan)
+    table = cut_lineage(table)
+    export_table(table, output or work_dir(spark, f"feature_extract_at_{type_id}"), headers, file_type)
+    return table

@@ -172,3 +172,25 @@ def test_export_round_trip(spark, odd_dir):
     assert len(rows) == len(_typed(odd_dir, 9107))
     assert rows[0].header[:2] == ["nvdbId", "VT_ID"] and "Kontraktsområder" in rows[0].header
     assert sorted(tuple(r.fields) for r in rows) == sorted(tuple(r.fields) for r in txt)
+
+
+def test_feature_extract_at_matches_plain(spark, odd_dir):
+    import datetime as dt
+
+    day = dt.date(2020, 1, 1)
+    best = {}
+    for run, p, i, rec in plain.feature_records(odd_dir):
+        md = rec.get("metadata") or {}
+        if plain.nested(md, "type", "id") != 9107:
+            continue
+        start, end = md.get("startdato"), md.get("sluttdato")
+        if start is None or dt.date.fromisoformat(start[:10]) > day:
+            continue
+        if end is not None and dt.date.fromisoformat(end[:10]) <= day:
+            continue
+        v = md.get("versjon")
+        key = (v is not None, v or 0, tuple(-ord(c) for c in run), -p, -i)
+        if rec["id"] not in best or key > best[rec["id"]][0]:
+            best[rec["id"]] = (key, v)
+    got = {r.nvdbId: r.Versjon for r in features.feature_extract_at(spark, odd_dir).collect()}
+    assert got == {k: v for k, (_, v) in best.items()}
