@@ -115,19 +115,28 @@ def match_columns(plan: TypePlan, groups: ColumnGroups) -> list[Column]:
     return cols
 
 
+def quality_columns(k: int, navn: str) -> list[OutColumn]:
+    """The seven quality columns of geometry attribute ``k``."""
+    m, label = F.col(_attr_match(k)), f"ET_{k}.{navn}"
+    return [
+        OutColumn(f"ET_{k}_{ascii_name(p)}", f"{label}.{p}", "attribute", m["kvalitet"][p[0].lower() + p[1:]])
+        for p in QUALITY_PARAMS
+    ]
+
+
+def capture_columns(k: int, navn: str) -> list[OutColumn]:
+    """Capture date and height reference of geometry attribute ``k``."""
+    m, label = F.col(_attr_match(k)), f"ET_{k}.{navn}"
+    return [OutColumn(f"ET_{k}_{ascii_name(s)}", f"{label}.{s}", "attribute", m[key]) for s, key in CAPTURE_FIELDS]
+
+
 def attribute_columns(plan: TypePlan, with_quality: bool = True) -> list[OutColumn]:
     """ET_<id> columns, each geometry attribute followed by its quality and capture columns."""
     out = []
     for k, navn in plan.attributes:
-        m = F.col(_attr_match(k))
-        label = f"ET_{k}.{navn}"
-        out.append(OutColumn(f"ET_{k}", label, "attribute", value_text(m["verdi"])))
+        out.append(OutColumn(f"ET_{k}", f"ET_{k}.{navn}", "attribute", value_text(F.col(_attr_match(k))["verdi"])))
         if with_quality and navn is not None and GEOMETRY_MARKER in navn:
-            for p in QUALITY_PARAMS:
-                key = p[0].lower() + p[1:]
-                out.append(OutColumn(f"ET_{k}_{ascii_name(p)}", f"{label}.{p}", "attribute", m["kvalitet"][key]))
-            for suffix, key in CAPTURE_FIELDS:
-                out.append(OutColumn(f"ET_{k}_{ascii_name(suffix)}", f"{label}.{suffix}", "attribute", m[key]))
+            out += quality_columns(k, navn) + capture_columns(k, navn)
     return out
 
 

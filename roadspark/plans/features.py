@@ -169,28 +169,18 @@ def pivot_attributes(spark: SparkSession, data_dir: str, type_id: int = 9107) ->
     return _pivot(recs, plan, cols, groups)
 
 
-def _geometry_subset(plan: cat.TypePlan, suffixes: list[str]) -> list[wide.OutColumn]:
-    geo_ids = {k for k, _ in plan.geometry_attributes}
-    out = []
-    for c in wide.attribute_columns(plan, with_quality=True):
-        base, _, rest = c.name.partition("_")[2].partition("_")
-        if rest and int(base) in geo_ids and rest in suffixes:
-            out.append(c)
-    return out
-
-
 def geometry_quality(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataFrame:
     """Seven quality columns per geometry attribute, from the first matching entry."""
     recs, plan = _typed_records(spark, data_dir, type_id, ("id", "metadata", "egenskaper"))
-    names = [wide.ascii_name(p) for p in wide.QUALITY_PARAMS]
-    return _pivot(recs, plan, _geometry_subset(plan, names), wide.ColumnGroups(relationships=False))
+    cols = [c for k, n in plan.geometry_attributes for c in wide.quality_columns(k, n)]
+    return _pivot(recs, plan, cols, wide.ColumnGroups(relationships=False))
 
 
 def geometry_capture(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataFrame:
     """Capture date and height reference per geometry attribute."""
     recs, plan = _typed_records(spark, data_dir, type_id, ("id", "metadata", "egenskaper"))
-    names = [wide.ascii_name(s) for s, _ in wide.CAPTURE_FIELDS]
-    return _pivot(recs, plan, _geometry_subset(plan, names), wide.ColumnGroups(relationships=False))
+    cols = [c for k, n in plan.geometry_attributes for c in wide.capture_columns(k, n)]
+    return _pivot(recs, plan, cols, wide.ColumnGroups(relationships=False))
 
 
 def pivot_parents(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataFrame:
