@@ -82,7 +82,11 @@ def build_changesets(
     if refused:
         log.error("%s changeset: %d repeated request(s) refused; see %s/quarantine", op.name, refused, output)
         if strict:
-            raise ChangesetConflict(f"{refused} repeated {op.name} request(s); see {output}/quarantine")
+            first = spark.read.parquet(f"{output}/quarantine").orderBy("seq").select("seq", "label").first()
+            raise ChangesetConflict(
+                f"duplicate of {first.label} in the {op.name} changeset (request seq {first.seq}); "
+                f"{refused} repeated request(s) in {output}/quarantine"
+            )
     return docs
 
 

@@ -120,3 +120,19 @@ def test_one_pass_documents_equal_per_operation_documents(spark, odd_dir):
     for key, (_, doc) in together.items():
         assert list(doc) == [key[0], "datakatalogversjon"]
         assert [list(e) for e in doc[key[0]]["vegobjekter"]] == [list(e) for e in apart[key][1][key[0]]["vegobjekter"]]
+
+
+def test_strict_build_names_first_duplicate(spark):
+    import tempfile
+
+    import pytest
+
+    reqs = spark.createDataFrame(
+        [(1, "lukk", 50, 12342, 1, True, "2020-10-10"), (2, "lukk", 50, 12342, 2, False, "2020-10-10")], REQ)
+    out = tempfile.mkdtemp(prefix="close-") + "/out"
+    with pytest.raises(plans.ChangesetConflict, match="12342-2"):
+        plans.build_changesets(spark, reqs, cs.LUKK, out, strict=True)
+    status = json.loads(spark.read.text(f"{out}/status").first().value)
+    assert status == {"operation": "lukk", "ok": False, "quarantined": 1}
+    doc = json.loads(spark.read.text(f"{out}/documents").first().value)
+    assert [e["nvdbId"] for e in doc["lukk"]["vegobjekter"]] == [12342]
