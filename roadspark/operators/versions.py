@@ -7,7 +7,7 @@ shuffle, and no window holds a whole key group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,15 +41,16 @@ def feature_versions(scan: DataFrame) -> DataFrame:
         .groupBy("id", "versjon")
         .agg(first.alias("_r"), F.count(F.lit(1)).alias("copies"))
     )
-    # One row per version here, so the window holds a feature's versions only.
-    newest = F.max("versjon").over(Window.partitionBy("id"))
-    return per_version.select(
+    # Newest version per feature as a partial aggregate joined back, rather than
+    # a window: a feature with very many versions is then split, not gathered.
+    newest = per_version.groupBy("id").agg(F.max("versjon").alias("_newest"))
+    return per_version.join(newest, "id").select(
         "id",
         "versjon",
         F.col("_r.type_id").alias("type_id"),
         F.col("_r.startdato").alias("startdato"),
         F.col("_r.sluttdato").alias("sluttdato"),
-        (F.col("versjon") == newest).alias("is_latest"),
+        (F.col("versjon") == F.col("_newest")).alias("is_latest"),
         "copies",
     )
 
