@@ -120,6 +120,29 @@ def duplicate_object_violations(requests: DataFrame, ops: tuple[str, ...] = ("lu
     )
 
 
+# Entries per seq block joined into text in parallel before a document is
+# assembled, so a very large changeset is not sorted entry by entry in one task.
+SEQ_BLOCK = 100_000
+
+
+def assemble(items: DataFrame, keys: list[str], head: Column, tail: str) -> DataFrame:
+    """One document per ``keys`` group from (keys, seq, e = entry JSON text).
+
+    Entries are ordered by seq: first within seq blocks (a parallel partial
+    step), then the block texts are joined in block order. Returns keys,
+    entry_count, document = head + entries joined by ',' + tail.
+    """
+    blk = F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("bigint").alias("_blk")
+    parts = items.groupBy(*keys, blk).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "e"))), lambda x: x["e"]), ",").alias("_text"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    docs = parts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_blk", "_text", "_n"))).alias("_parts"))
+    body = F.concat(head, F.array_join(F.transform("_parts", lambda p: p["_text"]), ","), F.lit(tail))
+    count = F.aggregate("_parts", F.lit(0).cast("bigint"), lambda acc, p: acc + p["_n"]).cast("int")
+    return docs.select(*keys, count.alias("entry_count"), body.alias("document"))
+
+
 def documents(
     entry_rows: DataFrame,
     operation: str,
@@ -136,17 +159,11 @@ def documents(
         raise ValueError(f"unknown changeset operation {operation!r}")
     # Group columns other than typeId (e.g. a batch number) are not entry fields.
     fields = [c for c in entry_rows.columns if c != "seq" and (c == "typeId" or c not in group_cols)]
-    item = F.struct(F.col("seq"), F.struct(*fields).alias("e"))
-    grouped = entry_rows.groupBy(*group_cols).agg(F.array_sort(F.collect_list(item)).alias("_items"))
-    body = F.struct(
-        F.struct(F.transform("_items", lambda x: x["e"]).alias("vegobjekter")).alias(operation),
-        F.lit(version).alias("datakatalogversjon"),
-    )
-    return grouped.select(
-        *group_cols,
-        F.size("_items").alias("entry_count"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("document"),
+    items = entry_rows.select(
+        *group_cols, "seq", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("e")
     )
+    head = F.lit('{"' + operation + '":{"vegobjekter":[')
+    return assemble(items, list(group_cols), head, ']},"datakatalogversjon":' + _json_string(version) + "}")
 
 
 def entry_json(op: Operation) -> Column:
@@ -184,18 +201,9 @@ def documents_all_operations(
         text = branch if text is None else text.when(F.col("operation") == op.name, entry_json(op))
     batch = [] if n_batches is None else [F.pmod(F.col("nvdbId"), F.lit(n_batches)).cast("int").alias("batch")]
     keys = ["operation", "typeId"] + ([] if n_batches is None else ["batch"])
-    items = rows.select("operation", "typeId", *batch, F.struct("seq", text.alias("e")).alias("_i"))
-    grouped = items.groupBy(*keys).agg(F.array_sort(F.collect_list("_i")).alias("_items"))
-    body = F.concat(
-        F.lit('{"'),
-        F.col("operation"),
-        F.lit('":{"vegobjekter":['),
-        F.array_join(F.transform("_items", lambda x: x["e"]), ","),
-        F.lit(']},"datakatalogversjon":'),
-        F.lit(_json_string(version)),
-        F.lit("}"),
-    )
-    return grouped.select(*keys, F.size("_items").alias("entry_count"), body.alias("document"))
+    items = rows.select("operation", "typeId", *batch, "seq", text.alias("e"))
+    head = F.concat(F.lit('{"'), F.col("operation"), F.lit('":{"vegobjekter":['))
+    return assemble(items, keys, head, ']},"datakatalogversjon":' + _json_string(version) + "}")
 
 
 def _json_string(text: str) -> str:

@@ -136,3 +136,13 @@ def test_strict_build_names_first_duplicate(spark):
     assert status == {"operation": "lukk", "ok": False, "quarantined": 1}
     doc = json.loads(spark.read.text(f"{out}/documents").first().value)
     assert [e["nvdbId"] for e in doc["lukk"]["vegobjekter"]] == [12342]
+
+
+def test_documents_keep_seq_order_across_blocks(spark, small_dir, monkeypatch):
+    reqs = spark.read.parquet(os.path.join(small_dir, "change_requests.parquet"))
+    whole = {(r.operation, r.typeId): r.document for r in cs.documents_all_operations(reqs).collect()}
+    monkeypatch.setattr(cs, "SEQ_BLOCK", 7)
+    blocked = {(r.operation, r.typeId): r.document for r in cs.documents_all_operations(reqs).collect()}
+    assert blocked == whole
+    doc = json.loads(next(iter(blocked.values())))
+    assert len(doc) == 2
