@@ -7,6 +7,7 @@ State folders under ``state``:
 * ``ledger/b=N``  -- paging metadata of those rows (see ``page_rows``).
 * ``emitted/b=N`` -- page keys whose records batch N emitted.
 * ``records/b=N`` -- records emitted by batch N.
+* ``commits/b=N`` -- written last; marks batch N complete.
 
 A page's records are emitted once the page is accepted: all pages before it
 in its run are known and none of them is terminal. A late page can
@@ -49,11 +50,16 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def committed_batches(spark: SparkSession, state: str) -> int:
-    """Number of batches whose ledger partition exists (next batch id)."""
-    ledger = _read(spark, f"{state}/ledger")
-    if ledger is None:
+    """The next batch id: one past the last batch that committed.
+
+    A batch commits by writing ``commits/b=N`` after all its other output,
+    so a batch that stopped part-way is run again under the same id and
+    overwrites its partial partitions.
+    """
+    commits = _read(spark, f"{state}/commits")
+    if commits is None:
         return 0
-    row = ledger.agg(F.max(BATCH)).first()
+    row = commits.agg(F.max(BATCH)).first()
     return 0 if row[0] is None else int(row[0]) + 1
 
 
@@ -71,6 +77,9 @@ class PageLedger:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch of landed rows and emit the records it releases."""
+        if batch.isEmpty():
+            # Nothing landed: acceptance cannot change.
+            return
         spark = batch.sparkSession
         cols = [c for c in ("run_id", "page_no", "type_id", "request_url", "fetched_at", "body") if c in batch.columns]
         _write(batch.select(*cols), f"{self.state}/landed", batch_id)
@@ -93,6 +102,7 @@ class PageLedger:
         bodies = landed.join(keys, ["run_id", "page_no", "fetched_at", BATCH]).dropDuplicates(["run_id", "page_no"])
         _write(self.records_of(bodies.drop(BATCH)), f"{self.state}/records", batch_id)
         _write(fresh.select("run_id", "page_no"), f"{self.state}/emitted", batch_id)
+        _write(spark.createDataFrame([(batch_id,)], "committed bigint"), f"{self.state}/commits", batch_id)
 
     @staticmethod
     def _chosen_pages(ledger: DataFrame) -> DataFrame:

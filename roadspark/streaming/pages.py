@@ -88,6 +88,8 @@ def progress_stream(stream: DataFrame, state: str, trigger_once: bool = True) ->
     table = BucketedTable(f"{state}/totals", ["run_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         _write(pg.page_rows(batch), f"{state}/ledger", batch_id)
         runs = broadcast_if_small(batch.select("run_id").distinct())

@@ -34,6 +34,8 @@ def violations_stream(stream: DataFrame, state: str, trigger_once: bool = True)
         reqs = batch.filter(F.col("operation").isin(cs.LUKK.name, cs.GJENOPPRETT.name)).select(
             "seq", "operation", "typeId", "nvdbId", "versjon"
         )
+        if reqs.isEmpty():
+            return
         _write(reqs, f"{state}/requests", batch_id)
         ledger = spark.read.parquet(f"{state}/requests").filter(F.col(BATCH) <= batch_id).drop(BATCH)
         touched = broadcast_if_small(reqs.select(*GROUP).distinct())

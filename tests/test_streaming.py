@@ -56,3 +56,15 @@ def test_upsert_is_order_independent_and_idempotent(spark, odd_dir):
     cur.upsert_current(parts[0], b)
     assert _rows(cur.current_table(spark, a)) == _rows(cur.current_table(spark, b))
     assert cur.current_table(spark, a).count() == recs.select("nvdbId").distinct().count()
+
+
+def test_run_stopped_after_ledger_write_is_repeated(spark, odd_dir):
+    from roadspark.streaming.ledger import _write
+
+    state = tempfile.mkdtemp(prefix="stopped-")
+    raw = _landed(spark, odd_dir)
+    # A run that stopped after writing its ledger rows and before emitting.
+    _write(pg.page_rows(raw.select("run_id", "page_no", "type_id", "request_url", "fetched_at", "body")), f"{state}/ledger", 0)
+    assert sp.ingest_increment(raw, state) == 0
+    got = sp.ingested_records(spark, state).select(*pg.SCAN_COLUMNS)
+    assert _rows(got) == _rows(features.scan_features(spark, odd_dir))
