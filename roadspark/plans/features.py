@@ -439,3 +439,37 @@ def feature_extract_at(
     table = cut_lineage(table)
     export_table(table, output or work_dir(spark, f"feature_extract_at_{type_id}"), headers, file_type)
     return table
+
+
+def _set_sql(path: str, key: str, sql_type: str = "varchar") -> str:
+    """Distinct values ascending with one null last, over object elements."""
+    if sql_type == "varchar":
+        value = f"json_extract_string(x, '$.{key}')"
+    else:
+        value = f"try_cast(json_extract(x, '$.{key}') as {sql_type})"
+    vals = f"list_transform({_objects_sql(path)}, lambda x: {value})"
+    return (f"case when {_objects_sql(path)} is null then null else "
+            f"list_concat(list_sort(list_distinct({vals})), "
+            f"case when len(list_filter({vals}, lambda v: v is null)) > 0 "
+            f"then [null::{sql_type}] else []::{sql_type}[] end) end")
+
+
+ROAD_REFERENCE_SUMMARY_SQL = pg.SCAN_FEATURES_SQL + f"""
+select run_id, page_no, position, id as nvdbId,
+  {_set_sql('$.lokasjon.vegsystemreferanser', 'vegsystem.vegkategori')} as Vegkategorier,
+  {_set_sql('$.lokasjon.vegsystemreferanser', 'vegsystem.fase')} as Vegfaser,
+  {_set_sql('$.lokasjon.vegsystemreferanser', 'vegsystem.nummer', 'integer')} as Vegnumre,
+  {_set_sql('$.lokasjon.vegsystemreferanser', 'metrertLokasjon.retning')} as Vegsystemreferanseretning,
+  {_set_sql('$.lokasjon.vegsystemreferanser', 'metrertLokasjon.sideposisjon')} as Sideposisjoner,
+  {_field_list_sql('$.lokasjon.vegsystemreferanser', 'kortform')} as Vegsystemreferanser
+from scan"""
+
+PLACEMENT_SUMMARY_SQL = pg.SCAN_FEATURES_SQL + f"""
+select run_id, page_no, position, id as nvdbId,
+  cast(json_extract(rec, '$.lokasjon.kommuner') as integer[]) as Kommuner,
+  cast(json_extract(rec, '$.lokasjon.fylker') as integer[]) as Fylker,
+  {_field_list_sql('$.lokasjon.stedfestinger', 'kortform')} as Stedfestinger,
+  {_set_sql('$.lokasjon.stedfestinger', 'type')} as Stedfestingstyper,
+  try_cast(json_extract(rec, '$.lokasjon.lengde') as double) as Stedfestingslengde,
+  json_extract_string(rec, '$.lokasjon.geometri.wkt') as Lokasjonsgeometri
+from scan"""

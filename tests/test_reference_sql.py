@@ -13,6 +13,8 @@ from tests.conftest import data_root
 CASES = {
     "scan_features": (features.scan_features, features.SCAN_FEATURES_SQL),
     "location_lists": (features.location_lists, features.LOCATION_LISTS_SQL),
+    "road_reference_summary": (features.road_reference_summary, features.ROAD_REFERENCE_SUMMARY_SQL),
+    "placement_summary": (features.placement_summary, features.PLACEMENT_SUMMARY_SQL),
     "road_reference_flags": (features.road_reference_flags, features.ROAD_REFERENCE_FLAGS_SQL),
     "accept_pages": (features.accept_pages, features.ACCEPT_PAGES_SQL),
     "filter_feature_type": (features.filter_feature_type, features.FILTER_FEATURE_TYPE_SQL),
