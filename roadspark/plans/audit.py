@@ -92,3 +92,36 @@ select s.run_id, s.page_no, s.returnert,
        cast(sum(coalesce(s.returnert, 0)) over (partition by s.run_id order by s.page_no) as bigint) as total
 from stop s join cut c using (run_id)
 where s.page_no >= 1 and s.page_no <= c.cutoff"""
+
+FETCH_AUDIT_SQL = pg.accepted_pages_sql("feature_pages") + """
+, runs as (
+  select s.run_id,
+         count(*) as pages_landed,
+         max(s.page_no) as max_page,
+         min(case when s.stop_reason is not null then s.page_no end) as stop_page,
+         case when coalesce(min(case when s.page_no >= 1 then s.page_no end), 2) > 1 then 1
+              else max(g.gap) end as first_missing
+  from stop s left join gaps g using (run_id)
+  group by s.run_id
+), landed_rows as (
+  select run_id, count(*) as rows_landed, min(type_id) as type_id from feature_pages group by run_id
+), kept as (
+  select s.run_id,
+         count(*) filter (where s.page_no < c.cutoff) as pages_accepted,
+         coalesce(sum(coalesce(s.returnert, 0)) filter (where s.page_no >= 1 and s.page_no <= c.cutoff), 0) as total_returned
+  from stop s join cut c using (run_id)
+  group by s.run_id
+), recs as (
+  select run_id, count(*) as records_accepted from records group by run_id
+), audit as (
+  select r.run_id, l.type_id, l.rows_landed, r.pages_landed, k.pages_accepted,
+         coalesce(x.records_accepted, 0) as records_accepted, k.total_returned,
+         case when r.first_missing <= r.max_page and (r.stop_page is null or r.first_missing < r.stop_page)
+              then 'missing_page'
+              else (select s.stop_reason from stop s where s.run_id = r.run_id and s.page_no = r.stop_page) end
+           as stop_reason
+  from runs r join landed_rows l using (run_id) join kept k using (run_id) left join recs x using (run_id)
+)
+select run_id, type_id, rows_landed, pages_landed, pages_accepted, records_accepted, total_returned, stop_reason,
+       coalesce(stop_reason in ('no_records', 'no_next', 'self_link'), false) as complete
+from audit"""

@@ -26,6 +26,7 @@ CASES = {
     "catalogue_attributes": (features.catalogue_attributes, features.CATALOGUE_ATTRIBUTES_SQL),
     "catalogue_relationships": (features.catalogue_relationships, features.CATALOGUE_RELATIONSHIPS_SQL),
     "fetched_totals": (audit.fetched_totals, audit.FETCHED_TOTALS_SQL),
+    "fetch_audit": (audit.fetch_audit, audit.FETCH_AUDIT_SQL),
     "scan_segments": (network.scan_segments, network.SCAN_SEGMENTS_SQL),
     "flatten_records": (network.flatten_records, network.FLATTEN_RECORDS_SQL),
     "road_network_extract": (network.road_network_extract, network.ROAD_NETWORK_EXTRACT_SQL),
