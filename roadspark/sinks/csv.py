@@ -10,7 +10,6 @@ notation, text untrimmed.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark written before the first header
 SEPARATOR = ";"
 FILE_TYPES = ("csv", "txt")
 
@@ -113,7 +112,3 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     header = F.array(*[F.lit(c) for c in lines.columns])
     fields = F.array(*[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in lines.columns])
     return lines.select(header.alias("header"), fields.alias("fields"))
-
-
-def export_path(base: str, name: str) -> str:
-    return os.path.join(base, name)

@@ -103,9 +103,3 @@ def all_type_plans(catalogue: DataFrame) -> list[TypePlan]:
     """Plans of every catalogue type. The catalogue is a fixed-size dimension."""
     rows = catalogue.select("id", "navn", "egenskapstyper", "relasjonstyper").orderBy("id").collect()
     return [_plan_from_row(r) for r in rows]
-
-
-def catalogue_version(catalogue: DataFrame) -> str | None:
-    """The catalogue version the table was taken from (first type's)."""
-    row = catalogue.select("datakatalogversjon").orderBy("id").take(1)
-    return row[0][0] if row else None
