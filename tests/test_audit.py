@@ -62,3 +62,15 @@ def test_fetch_audit(spark, scale):
     got = [tuple(r) for r in audit.fetch_audit(spark, d).collect()]
     ok, msg = rows_equal(got, want)
     assert ok, msg
+
+
+def test_incomplete_runs_match_audit(spark, odd_dir):
+    from roadspark.plans import features
+    from roadspark.session import read_landed
+    from roadspark.sources import pages as pg
+
+    pages = pg.materialised_pages(read_landed(spark, odd_dir, "feature_pages"))
+    bad = {r.run_id: r.stop_reason for r in features.incomplete_runs(pages).collect()}
+    audit_rows = audit.fetch_audit(spark, odd_dir).collect()
+    want = {r.run_id: r.stop_reason for r in audit_rows if not r.complete}
+    assert bad == want and all(reason in (None, "no_body", "missing_page") for reason in bad.values())
