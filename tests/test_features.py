@@ -194,3 +194,13 @@ def test_feature_extract_at_matches_plain(spark, odd_dir):
             best[rec["id"]] = (key, v)
     got = {r.nvdbId: r.Versjon for r in features.feature_extract_at(spark, odd_dir).collect()}
     assert got == {k: v for k, (_, v) in best.items()}
+
+
+def test_all_type_tables(spark, odd_dir):
+    from collections import Counter
+
+    summary = {r.type_id: (r.column_count, r.row_count) for r in features.feature_tables_all_types(spark, odd_dir).collect()}
+    plan = Counter(r.type_id for r in features.feature_table_columns(spark, odd_dir).collect())
+    counts = Counter(plain.nested(rec, "metadata", "type", "id") for _, _, _, rec in plain.feature_records(odd_dir))
+    assert {t: c for t, (c, _) in summary.items()} == dict(plan)
+    assert {t: n for t, (_, n) in summary.items() if n} == {t: n for t, n in counts.items() if t in summary}
