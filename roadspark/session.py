@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Row bound under which a derived lookup table is broadcast. Lookup tables
 # here are per run, per duplicated page or per catalogue type; the bound keeps
 # the broadcast well below the default 8 GiB broadcast limit and executor
@@ -48,8 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Taken from the SparkContext, or from ``spark.checkpoint.dir`` when the
-    context has none yet. Raises when neither is set: a job must not fall back
-    to a machine-local folder on a cluster.
+    context has none yet. When neither is set, a local master gets a fresh
+    temporary folder; on a cluster this raises, since a job must not fall
+    back to a machine-local folder there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,10 +64,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(HDFS, S3, ABFS, ...) before running jobs that persist state"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(HDFS, S3, ABFS, ...) before running jobs that persist state"
+            )
+        # A local master runs on one machine, so a local folder is shared by
+        # every task; never taken on a cluster.
+        configured = tempfile.mkdtemp(prefix="roadspark-checkpoints-")
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
