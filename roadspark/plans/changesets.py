@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadspark.operators import changesets as cs
 from roadspark.session import cut_lineage, read_table, read_landed, spread, work_dir
 from roadspark.sinks.changesets import write_documents
+from roadspark.sources import pages as pg
 from roadspark.sources.changesets import readback
 
 log = logging.getLogger(__name__)
@@ -241,3 +242,13 @@ select seq, operation, typeId, nvdbId, versjon, first_seq,
 from (select *, min(seq) over (partition by operation, typeId, nvdbId) as first_seq
       from change_requests where operation in ('lukk', 'gjenopprett'))
 where seq > first_seq"""
+CLOSE_FEATURES_IN_AREA_SQL = pg.SCAN_FEATURES_SQL + """
+, newest as (
+  select *, row_number() over (partition by id order by versjon desc nulls last, run_id, page_no, position) as rn
+  from scan
+)
+select id as nvdbId, versjon, '2026-12-31' as lukkedato, 'NEI' as kaskadelukking, 9107 as typeId
+from newest
+where rn = 1 and type_id = 9107
+  and list_contains(cast(json_extract(rec, '$.lokasjon.kommuner') as integer[]), 6101)
+  and (sluttdato is null or try_cast(sluttdato as date) > date '2026-12-31')"""

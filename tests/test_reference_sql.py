@@ -42,6 +42,7 @@ CASES = {
     "segments_by_link_type": (network.segments_by_link_type, network.SEGMENTS_BY_LINK_TYPE_SQL),
     "segments_by_detail_level": (network.segments_by_detail_level, network.SEGMENTS_BY_DETAIL_LEVEL_SQL),
     "close_entries": (changesets.close_entries, changesets.CLOSE_ENTRIES_SQL),
+    "close_features_in_area": (changesets.close_features_in_area, changesets.CLOSE_FEATURES_IN_AREA_SQL),
     "restore_entries": (changesets.restore_entries, changesets.RESTORE_ENTRIES_SQL),
     "remove_entries": (changesets.remove_entries, changesets.REMOVE_ENTRIES_SQL),
     "duplicate_object_violations": (changesets.duplicate_object_violations, changesets.DUPLICATE_OBJECT_VIOLATIONS_SQL),
