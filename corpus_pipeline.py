@@ -1,21 +1,70 @@
-"""Prepares a document corpus for training: filter, deduplicate, mix and pack."""
+"""Prepares a document corpus for training: filter, deduplicate, mix and pack.
+
+Each stage takes the documents that the one before it kept. All but the last
+return the columns of the documents; a column ``n_chars`` follows the text.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspark.llm.common import stored
+from roadspark.llm.common import numbered, stored
+from roadspark.llm.lines import dedup_lines
+from roadspark.llm.mixing import mixed_texts
+from roadspark.llm.near import near_duplicates
+from roadspark.llm.packing import TOKENIZER_FILE, pack
 from roadspark.llm.quality import quality_rules
 from roadspark.session import read_table
 
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``docs``, with ``n_chars`` (if there) counted anew."""
+    return docs.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in columns])
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules(docs).filter("kept").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
+    return quality_rules(rows, carry=["document"]).filter("kept").select("document.*")
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without line runs that stand in an earlier one; those left without text go."""
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    cleaned = dedup_lines(docs.select(others.alias("document"), F.col("doc_id").alias("id"), "text"), id_col="id")
+    left = cleaned.filter("n_removed_lines = 0 or text <> ''")
+    return _recounted(left.select("document.*", "text"), docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first document of every near-duplicate group."""
+    rows = numbered(docs, "near")
+    first = near_duplicates(rows.select("n", "row.text"), id_col="n").filter("n = component_id")
+    return rows.join(first.select("n"), "n", "left_semi").select("row.*")
+
+
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The mix of sources by SOURCE_WEIGHTS, one row per taken piece of a document."""
+    return _recounted(mixed_texts(docs, SOURCE_WEIGHTS), docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of all pieces with their places in sequences of 2048 tokens."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-STAGES = [("quality rules", keep_good)]
+STAGES = [
+    ("quality rules", keep_good),
+    ("line dedup", drop_repeated_lines),
+    ("near dedup", keep_one_of_similar),
+    ("mixing", mix),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
