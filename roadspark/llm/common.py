@@ -79,3 +79,23 @@ def prefix_sums(df: DataFrame, size: str, order: Sequence[str], key: str | None
         .withColumn("rank", F.col("_count0") + F.col("_row") - 1)
         .drop("_tie", "_part", "_at", "_key", "_sum0", "_count0", "_upto", "_row")
     )
+
+
+def bounded_groups(rows: DataFrame, keys: Sequence[str], item: str, most: int) -> DataFrame:
+    """Deal the rows of each key so that every two of them meet in a group of bounded size.
+
+    A key with up to ``most`` rows is one group. The rows of a larger one are
+    dealt to parts by ``item``, and each two parts form a group of about
+    2 * ``most`` rows. Adds ``members`` (rows of the key) and the group's
+    ``low`` and ``high`` part; keys and these two tell groups apart.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("members"))
+    parts = F.ceil(F.col("members") / most)
+    return (
+        rows.join(counts, list(keys))
+        .withColumn("_part", F.pmod(F.xxhash64(item), parts))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        .withColumn("low", F.least("_part", "_other"))
+        .withColumn("high", F.greatest("_part", "_other"))
+        .drop("_part", "_other")
+    )

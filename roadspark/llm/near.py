@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from roadspark.llm.common import text_of
+from roadspark.llm.common import bounded_groups, text_of
 from roadspark.llm.graph import components
 from roadspark.session import cut_lineage, read_table
 
 SEED = 42
-TREE_SIZE = 4096
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -56,17 +55,16 @@ def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int)
     return texts.mapInArrow(hashed, schema)
 
 
-def tree_groups(prints: np.ndarray, in_tree: np.ndarray, asked: np.ndarray, radius: int) -> np.ndarray:
+def tree_groups(prints: np.ndarray, radius: int) -> np.ndarray:
     """Label of each fingerprint, equal for those that chains of matches connect.
 
-    ``in_tree`` numbers the fingerprints of a BK-tree and ``asked`` those looked
-    up in it. The first fingerprint of a node is its parent; the others are
-    its children, keyed by their Hamming distance to it. All lookups walk the
-    tree together, and each follows only the edges whose distance differs by
-    at most ``radius`` from its own.
+    The fingerprints form a BK-tree: the first of a node is its parent, the
+    others are its children, keyed by their Hamming distance to it. All
+    fingerprints are looked up together, and each follows only the edges
+    whose distance differs by at most ``radius`` from its own.
     """
     labels = np.arange(len(prints))
-    open_nodes = [(in_tree, asked)]
+    open_nodes = [(labels.copy(), labels.copy())]
     while open_nodes:
         node, queries = open_nodes.pop()
         parent, children = node[0], node[1:]
@@ -82,15 +80,15 @@ def tree_groups(prints: np.ndarray, in_tree: np.ndarray, asked: np.ndarray, radi
     return labels
 
 
-def fingerprint_links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
+def fingerprint_links(prints: DataFrame, radius: int, blocks: int, tree_size: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints within ``radius`` bits.
 
     The 64 bits are cut into ``blocks`` blocks. Two fingerprints within the
     radius agree in at least ``blocks - radius`` of them, so one tree for each
-    value of each such choice of blocks finds every match. A tree holds at
-    most about TREE_SIZE fingerprints; a value that more of them share is dealt
-    to several trees, and each of these is asked about the others' members.
-    Trees give links to one member of each group, not all pairs.
+    value of each such choice of blocks finds every match. A value that more
+    than ``tree_size`` fingerprints share is dealt to several trees, such that
+    every two of its fingerprints meet in one. A tree gives links to one
+    member of each of its groups, not all pairs.
     """
     bounds = [64 * i // blocks for i in range(blocks + 1)]
     masks = []
@@ -102,37 +100,26 @@ def fingerprint_links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
         for i, m in enumerate(masks)
     ])
     keyed = prints.select("fingerprint", F.inline(keys))
-    shared = keyed.groupBy("choice", "value").agg(F.count("*").alias("members")).filter("members > 1")
-    trees = F.ceil(F.col("members") / TREE_SIZE)
-    dealt = (
-        keyed.join(shared, ["choice", "value"])
-        .withColumn("tree", F.pmod(F.xxhash64("fingerprint"), trees))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), trees - 1)))
-        .withColumn("low", F.least("tree", "other"))
-        .withColumn("high", F.greatest("tree", "other"))
-        .withColumn("in_tree", F.col("tree") == F.col("low"))
+    trees = (
+        bounded_groups(keyed, ["choice", "value"], "fingerprint", tree_size)
+        .filter("members > 1")
         .groupBy("choice", "value", "low", "high")
-        .agg(F.collect_list(F.struct("fingerprint", "in_tree")).alias("members"))
-        .select("members.fingerprint", "members.in_tree", (F.col("low") == F.col("high")).alias("own"))
+        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+        .select("fingerprints")
     )
-    schema = StructType([StructField("a", LongType()), StructField("b", LongType())])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [np.empty((0, 2), np.uint64)]
-            for prints, in_tree, own in zip(*(batch.column(i) for i in range(3))):
-                values = prints.values.to_numpy().view(np.uint64)
-                inside = np.array(in_tree.as_py())
-                numbers = np.arange(len(values))
-                tree, asked = numbers[inside], numbers if own.as_py() else numbers[~inside]
-                if len(tree) and len(asked):
-                    labels = tree_groups(values, tree, asked, radius)
-                    moved = labels != numbers
-                    links.append(np.stack([values[moved], values[labels[moved]]], axis=1))
+            for tree in batch.column("fingerprints"):
+                values = tree.values.to_numpy().view(np.uint64)
+                groups = tree_groups(values, radius)
+                moved = groups != np.arange(len(values))
+                links.append(np.stack([values[moved], values[groups[moved]]], axis=1))
             a, b = np.concatenate(links).view(np.int64).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    return dealt.mapInArrow(linked, schema)
+    return trees.mapInArrow(linked, StructType([StructField("a", LongType()), StructField("b", LongType())]))
 
 
 def near_duplicates(
@@ -142,6 +129,7 @@ def near_duplicates(
     shingle: int = 4,
     radius: int = 4,
     blocks: int = 6,
+    tree_size: int = 4096,
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
 
@@ -156,7 +144,7 @@ def near_duplicates(
     """
     prints = cut_lineage(with_fingerprints(docs, id_col, text_col, shingle))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    roots = components(fingerprint_links(distinct.select("fingerprint"), radius, blocks))
+    roots = components(fingerprint_links(distinct.select("fingerprint"), radius, blocks, tree_size))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
     )
