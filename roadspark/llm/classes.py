@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspark.llm.common import stored, text_of
+from roadspark.llm.common import small_batches, stored, text_of
 from roadspark.session import read_table
 
 COUNTED_WORDS = 300_000
@@ -98,7 +98,7 @@ def neighbours(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
     rare, end = len(frequent), len(frequent) + 1
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             known, row = numbers.value, [end]
             for text in batch.column("text"):
                 row.extend([known.get(w, rare) for w in tokens_of(text.as_py())])
@@ -269,7 +269,7 @@ def class_scores(
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, labels, steps, emission, base = model.value
         rare, end = len(known), len(known) + 1
-        for batch in batches:
+        for batch in small_batches(batches):
             numbers, unknown = [], []
             for text in batch.column("text"):
                 tokens = tokens_of(text.as_py())
