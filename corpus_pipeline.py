@@ -1,17 +1,19 @@
 """Prepares a document corpus for training: filter, deduplicate, mix and pack.
 
-Each stage takes the documents that the one before it kept. All but the last
-return the columns of the documents; a column ``n_chars`` follows the text.
+Each stage takes the documents that the one before it kept, from the table to
+which its result was written. All but the last return the columns of the documents; a column ``n_chars`` follows the text.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspark.llm.common import numbered, stored
+from roadspark.llm.common import discard, numbered, stored, written
 from roadspark.llm.lines import dedup_lines
 from roadspark.llm.mixing import mixed_texts
 from roadspark.llm.near import near_duplicates
@@ -20,6 +22,26 @@ from roadspark.llm.quality import quality_rules
 from roadspark.session import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_working_tables: list[str] = []
+
+
+def _stage(function: Stage) -> Stage:
+    """Free the working tables of the stage before, whose result has been written by now.
+
+    Without this, the shared folder would hold a copy of the corpus for every
+    stage at the end.
+    """
+
+    @wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        discard(spark, _working_tables)
+        before = set(written)
+        result = function(spark, docs, data_dir)
+        _working_tables[:] = [path for path in written if path not in before]
+        return result
+
+    return run_stage
 
 
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,12 +49,14 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in columns])
 
 
+@_stage
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     rows = docs.select(F.struct("*").alias("document"), "text", "lang", "source")
     return quality_rules(rows, carry=["document"]).filter("kept").select("document.*")
 
 
+@_stage
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without line runs that stand in an earlier one; those left without text go."""
     others = F.struct(*[c for c in docs.columns if c != "text"])
@@ -41,6 +65,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return _recounted(left.select("document.*", "text"), docs.columns)
 
 
+@_stage
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of every near-duplicate group."""
     rows = numbered(docs, "near")
@@ -48,11 +73,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows.join(first.select("n"), "n", "left_semi").select("row.*")
 
 
+@_stage
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix of sources by SOURCE_WEIGHTS, one row per taken piece of a document."""
     return _recounted(mixed_texts(docs, SOURCE_WEIGHTS), docs.columns)
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all pieces with their places in sequences of 2048 tokens."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

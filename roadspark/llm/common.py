@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspark.session import cut_lineage, work_dir
@@ -24,6 +24,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
+# Folders that ``stored`` has written in this process, oldest first.
+written: list[str] = []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -32,9 +36,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    written.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def discard(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Delete folders that ``stored`` has written in this process; others are left alone."""
+    for path in [p for p in paths if p in written]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        written.remove(path)
+
+
 def numbered(docs: DataFrame, name: str, **more: Column) -> DataFrame:
     """``docs`` stored with a row number: ``n``, ``row`` (all columns), and ``more``.
 
