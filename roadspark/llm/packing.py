@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from roadspark.llm.common import text_of
+from roadspark.llm.common import small_batches, text_of
 from roadspark.session import read_table
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BEFORE_WORD = re.compile(r"(?= \S)")
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
@@ -59,8 +59,12 @@ class WordTokens:
         return [a + b"".join(map(known.__getitem__, b)) for a, b in zip(self._ids(first), rest)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        # In short lists, as the tokenizer's results are far larger than the ids.
+        return [
+            np.array(x.ids, "<u4").tobytes()
+            for i in range(0, len(texts), 5000)
+            for x in self.tokenizer.encode_batch_fast(texts[i : i + 5000], add_special_tokens=False)
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -134,7 +138,7 @@ def pack(
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = word_tokens(tokenizer), LevelPacker(capacity)
         first_sequence = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, ids, numbers = [], [], []
             for i, tokens in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 tokens += end
