@@ -43,8 +43,9 @@ def feature_versions(scan: DataFrame) -> DataFrame:
     )
     # Newest version per feature as a partial aggregate joined back, rather than
     # a window: a feature with very many versions is then split, not gathered.
-    newest = per_version.groupBy("id").agg(F.max("versjon").alias("_newest"))
-    return per_version.join(newest, "id").select(
+    # Records without an id count as one feature.
+    newest = per_version.groupBy(F.col("id").alias("_id")).agg(F.max("versjon").alias("_newest"))
+    return per_version.join(newest, F.col("id").eqNullSafe(F.col("_id"))).select(
         "id",
         "versjon",
         F.col("_r.type_id").alias("type_id"),

@@ -297,7 +297,9 @@ def feature_tables_all_types(
     out = output or work_dir(spark, "feature_tables")
     recs = pg.feature_records(raw)
     by_type = recs.select("run_id", "page_no", "position", F.col("rec.metadata.type.id").alias("type_id"), "rec")
-    by_type.filter(F.col("type_id").isNotNull()).write.partitionBy("type_id").parquet(f"{out}/records")
+    # One writer per type, and several for a large type, instead of a file per task and type.
+    balanced = by_type.filter(F.col("type_id").isNotNull()).hint("rebalance", "type_id")
+    balanced.write.partitionBy("type_id").parquet(f"{out}/records")
     stored = spark.read.parquet(f"{out}/records")
 
     def export_one(plan: cat.TypePlan) -> tuple[int, int, str]:

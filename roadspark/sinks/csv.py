@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadspark.functions.numbers import double_text
+
 log = logging.getLogger(__name__)
 
 BOM = "\ufeff"  # byte-order mark written before the first header
@@ -34,15 +36,6 @@ WRITE_OPTIONS = {
 }
 
 
-def double_text(c: Column) -> Column:
-    """Plain decimal text of a double, without exponent ('12345678.5', '4.0')."""
-    plain = c.cast("string")
-    # Java switches to exponent notation from 1e7 and below 1e-3; render those
-    # through a wide decimal and trim the trailing zeros.
-    wide = F.regexp_replace(F.regexp_replace(c.try_cast(T.DecimalType(38, 12)).cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(plain.contains("E"), F.coalesce(wide, plain)).otherwise(plain)
-
-
 def text_of(c: Column, dtype: T.DataType) -> Column:
     """The exported text of a column of type ``dtype``."""
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):

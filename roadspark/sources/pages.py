@@ -59,7 +59,7 @@ def has_row_identity(df: DataFrame) -> bool:
 
 def is_json_object(body: Column, parsed: Column) -> Column:
     """True when ``body`` is one well-formed JSON object."""
-    trimmed = F.trim(body)
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
     return (
         body.isNotNull()
         & parsed.isNotNull()
