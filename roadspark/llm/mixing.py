@@ -115,12 +115,14 @@ def mix_sources(
         .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
         .withColumn("last", F.when(F.col("rest") > 0, (F.col("rest") - 1) % F.col("block") + 1).otherwise(F.col("block")))
     )
-    # Two steps, so that no task makes all slots of a large source.
+    # Two steps, so that no task makes all slots of a large source. The number of
+    # partitions is given, as the few rows here would else go to one task.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = planned.filter("slots > 0").withColumn(
         "from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_PER_ROW).cast("long")))
     )
     slots = (
-        stretches.repartition("s", "from")
+        stretches.repartition(tasks, "s", "from")
         .withColumn("j", F.explode(F.sequence(F.col("from"), F.least(F.col("from") + SLOTS_PER_ROW, F.col("slots")) - 1)))
         .select(
             "s",
@@ -142,7 +144,8 @@ def mix_sources(
         .withColumn("to", F.least(start + F.col("size"), (F.col("b") + 1) * block))
     )
     taken = F.least(F.col("to"), F.col("b") * block + F.col("take")) - F.col("from")
-    pieces = parts.join(slots, ["s", "b"]).select(
+    # Slots grow with the corpus, which their estimated size doesn't show: never broadcast them.
+    pieces = parts.join(slots.hint("merge"), ["s", "b"]).select(
         "n",
         F.floor(F.col("place") / shard_blocks).alias("shard"),
         (F.col("place") % shard_blocks).alias("slot"),
