@@ -85,10 +85,11 @@ def value_text(v: Column) -> Column:
     A variant keeps a decimal's digits but drops trailing zeros of the
     fraction, so a value written with a zero fraction ('75.0') comes back as
     a decimal of scale 0; it gets its '.0' back here, which distinguishes it
-    from the integer 75.
+    from the integer 75. Decimals of 19 digits and more without a fraction
+    are integers that no long can hold.
     """
     kind = F.schema_of_variant(v)
-    zero_fraction = kind.startswith("DECIMAL") & kind.endswith(",0)")
+    zero_fraction = kind.rlike(r"^DECIMAL\((\d|1[0-8]),0\)$")
     return F.when(zero_fraction, F.concat(v.cast("string"), F.lit(".0"))).otherwise(v.cast("string"))
 
 

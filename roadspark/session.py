@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 # the broadcast well below the default 8 GiB broadcast limit and executor
 # memory even with wide rows.
 BROADCAST_MAX_ROWS = 2_000_000
+# Bound for tables whose size in bytes is summed before they are broadcast.
+BROADCAST_MAX_BYTES = 512 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -83,6 +85,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/roadspark/{name}/{uuid.uuid4().hex}"
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` and read it back, for results that are exported and returned."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

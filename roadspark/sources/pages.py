@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadspark.functions.variants import typed
 from roadspark.schemas import (
     JSON_OPTIONS,
     PAGE_META_SCHEMA,
@@ -37,7 +38,7 @@ from roadspark.schemas import (
     feature_record_schema,
     page_schema,
 )
-from roadspark.session import BROADCAST_MAX_ROWS, broadcast_if_small, cut_lineage
+from roadspark.session import BROADCAST_MAX_BYTES, broadcast_if_small, cut_lineage
 
 # Stop reasons of a terminal page, in the order they are tested.
 NO_BODY, NO_RECORDS, NO_NEXT, SELF_LINK = "no_body", "no_records", "no_next", "self_link"
@@ -69,6 +70,17 @@ def is_json_object(body: Column, parsed: Column) -> Column:
     )
 
 
+def reread(body: Column, parsed: Column) -> Column:
+    """``body`` as a variant, only where it did not fit the schema that ``parsed`` was read with.
+
+    Null for text that is not a JSON object. A valid page may not fit, for
+    instance when a list of records holds a scalar.
+    """
+    return F.when(
+        parsed["_corrupt_record"].isNotNull() & F.btrim(body, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(body)
+    )
+
+
 def page_rows(raw: DataFrame) -> DataFrame:
     """Paging metadata of every landed row, without decoding the records.
 
@@ -78,8 +90,11 @@ def page_rows(raw: DataFrame) -> DataFrame:
     parsed = F.from_json("body", PAGE_META_SCHEMA, JSON_OPTIONS)
     extra = [c for c in ("type_id", *ROW_ID) if c in raw.columns]
     p = raw.select("run_id", "page_no", "fetched_at", "request_url", *extra, "body", parsed.alias("_p"))
-    obj = is_json_object(F.col("body"), F.col("_p"))
+    p = p.withColumn("_v", reread(F.col("body"), F.col("_p")))
+    again = F.col("_v").isNotNull()
+    obj = is_json_object(F.col("body"), F.col("_p")) | again
     meta = F.col("_p.metadata")
+    records = F.when(again, F.size(F.try_variant_get("_v", "$.objekter", "array<variant>"))).otherwise(F.size("_p.objekter"))
     return p.select(
         "run_id",
         "page_no",
@@ -87,9 +102,11 @@ def page_rows(raw: DataFrame) -> DataFrame:
         "request_url",
         *extra,
         obj.alias("is_object"),
-        F.when(obj, F.try_variant_get(meta["returnert"], "$", "int")).alias("returnert"),
-        F.when(obj, F.try_variant_get(meta["neste"]["href"], "$", "string")).alias("href"),
-        F.when(obj, F.coalesce(F.size("_p.objekter"), F.lit(0))).otherwise(0).alias("n_records"),
+        F.when(again, F.try_variant_get("_v", "$.metadata.returnert", "int"))
+        .when(obj, F.try_variant_get(meta["returnert"], "$", "int")).alias("returnert"),
+        F.when(again, F.try_variant_get("_v", "$.metadata.neste.href", "string"))
+        .when(obj, F.try_variant_get(meta["neste"]["href"], "$", "string")).alias("href"),
+        F.when(obj, F.coalesce(records, F.lit(0))).otherwise(0).alias("n_records"),
     )
 
 
@@ -180,34 +197,48 @@ def accepted_bodies(raw: DataFrame, pages: DataFrame | None = None) -> DataFrame
     """Landed rows of accepted pages, exactly one row per accepted page.
 
     ``pages`` is a materialised ``distinct_pages`` of ``raw`` (computed when
-    not given). Per-run cut-offs and the list of pages landed more than once
-    are broadcast when their size is proven small; otherwise the joins stay
-    shuffle joins.
+    not given). Per-run cut-offs and the later copies of pages landed more
+    than once are broadcast when their size is proven small; otherwise the
+    joins stay shuffle joins.
     """
     pages = materialised_pages(raw) if pages is None else pages
-    cutoffs = run_cutoffs(pages).select("run_id", "cutoff")
-    identity = has_row_identity(raw) and has_row_identity(pages)
-    chosen = [F.col(c).alias(f"_first{c}") for c in ROW_ID] if identity else [F.col("fetched_at").alias("_first_at")]
-    repeated = pages.filter(F.col("copies") > 1).select("run_id", "page_no", *chosen)
-    if pages.count() <= BROADCAST_MAX_ROWS:
-        cutoffs, repeated = F.broadcast(cutoffs), F.broadcast(repeated)
-    else:
-        cutoffs, repeated = broadcast_if_small(cutoffs), broadcast_if_small(repeated)
+    cutoffs = broadcast_if_small(run_cutoffs(pages).select("run_id", "cutoff"))
     kept = raw.join(cutoffs, "run_id").filter(F.col("page_no") < F.col("cutoff")).drop("cutoff")
-    kept = kept.join(repeated, ["run_id", "page_no"], "left")
-    if identity:
-        # One pass: a repeated page keeps exactly the landed row chosen as its first copy.
-        first = (F.col("_file") == F.col("_first_file")) & (F.col("_row") == F.col("_first_row"))
-        return kept.filter(F.col("_first_file").isNull() | first).drop("_first_file", "_first_row")
+    repeated = pages.filter(F.col("copies") > 1)
+    if has_row_identity(raw) and has_row_identity(pages):
+        again = later_copies(raw, repeated)
+        return kept.join(again, "_file", "left").filter(
+            F.col("_again").isNull() | ~F.array_contains("_again", F.col("_row"))
+        ).drop("_again")
+    first = broadcast_if_small(repeated.select("run_id", "page_no", F.col("fetched_at").alias("_first_at")))
+    kept = kept.join(first, ["run_id", "page_no"], "left")
     single = kept.filter(F.col("_first_at").isNull())
     again = kept.filter(F.col("fetched_at") == F.col("_first_at")).dropDuplicates(["run_id", "page_no"])
     return single.unionByName(again).drop("_first_at")
 
 
+def later_copies(raw: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Row numbers (``_again``) of all but the first copies of ``repeated`` pages, by landed file.
+
+    Found on keys alone, without bodies. Some eight bytes a copy, so that the
+    list can be broadcast for billions of pages, after a check of its size.
+    """
+    first = repeated.select("run_id", "page_no", *[F.col(c).alias(f"_first{c}") for c in ROW_ID])
+    later = (F.col("_file") != F.col("_first_file")) | (F.col("_row") != F.col("_first_row"))
+    rows = raw.select("run_id", "page_no", *ROW_ID).join(first, ["run_id", "page_no"]).filter(later)
+    by_file = cut_lineage(rows.groupBy("_file").agg(F.collect_list("_row").alias("_again")))
+    size = by_file.agg(F.sum(F.length("_file") + 8 * F.size("_again"))).first()[0] or 0
+    return F.broadcast(by_file) if size <= BROADCAST_MAX_BYTES else by_file
+
+
 def page_records(bodies: DataFrame, record_type: T.DataType) -> DataFrame:
     """One row per element of ``objekter``: run_id, page_no, fetched_at, position, rec."""
     parsed = F.from_json("body", page_schema(record_type), JSON_OPTIONS)
-    return bodies.select("run_id", "page_no", "fetched_at", parsed["objekter"].alias("_recs")).select(
+    read = bodies.select("run_id", "page_no", "fetched_at", "body", parsed.alias("_p"))
+    read = read.withColumn("_v", reread(F.col("body"), F.col("_p")))
+    again = typed(F.col("_v"), T.ArrayType(record_type), "$.objekter")
+    records = F.when(F.col("_v").isNull(), F.col("_p.objekter")).otherwise(again)
+    return read.select("run_id", "page_no", "fetched_at", records.alias("_recs")).select(
         "run_id", "page_no", "fetched_at", F.posexplode("_recs").alias("position", "rec")
     )
 
@@ -226,8 +257,10 @@ def feature_records(
     hold a matching record. Acceptance still uses every page.
     """
     pages = materialised_pages(raw) if pages is None else pages
-    bodies = raw if body_contains is None else raw.filter(F.col("body").contains(body_contains))
-    return page_records(accepted_bodies(bodies, pages), feature_record_schema(parts))
+    bodies = accepted_bodies(raw, pages)
+    if body_contains is not None:
+        bodies = bodies.filter(F.col("body").contains(body_contains))
+    return page_records(bodies, feature_record_schema(parts))
 
 
 def scan_columns(records: DataFrame) -> list[Column]:
