@@ -1,70 +1,88 @@
-"""Key-bucketed state tables rewritten one bucket at a time.
-
-A table is stored as ``bucket=<k>`` Parquet folders, ``k = pmod(hash(keys),
-n)``. A merge reads only the buckets its update touches, materialises them
-in the checkpoint folder (so the read does not race the overwrite), merges,
-and writes them back with dynamic partition overwrite. Work per batch
-follows the batch's keys, not the table size. Merges used here are
-idempotent per key, so a batch replayed after a partial write converges to
-the same table.
+"""Key-bucketed state tables, rewritten one bucket at a time and switched at once.
+
+Rows lie in ``data/<version>/bucket=<k>``, ``k = pmod(hash(keys), n)``. A merge
+writes its buckets as a new version and then a manifest that names the version
+of every bucket. A manifest counts once Spark has marked it as complete, so a
+merge that stops half-way leaves the table as it was. Merges used here are
+idempotent per key: a batch replayed after a stop gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspark.session import cut_lineage
-
 BUCKET = "bucket"
-# Rows with ``_live`` false only mark a rewritten bucket, so a bucket whose
-# rows all went away is still overwritten (dynamic overwrite leaves
-# partitions without output rows untouched).
-LIVE = "_live"
+# Data folders that this process has written, by table.
+_written: dict[str, set[str]] = {}
 
 
 def bucket_of(keys: list[str], n_buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
 
+def _folder(spark: SparkSession, path: str):
+    """A folder's file system and path, as Hadoop objects."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it is missing."""
+    fs, folder = _folder(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 class BucketedTable:
     def __init__(self, path: str, keys: list[str], n_buckets: int = 64):
         self.path = path
         self.keys = keys
         self.n_buckets = n_buckets
 
+    def versions(self, spark: SparkSession) -> dict[int, str]:
+        """The version that holds each bucket, by the last complete manifest."""
+        for name in reversed(_names(spark, f"{self.path}/manifests")):
+            if "_SUCCESS" in _names(spark, f"{self.path}/manifests/{name}"):
+                return dict(map(tuple, spark.read.parquet(f"{self.path}/manifests/{name}").collect()))
+        return {}
+
+    def _rows(self, spark: SparkSession, versions: dict[int, str]) -> DataFrame | None:
+        folders = [f"{self.path}/data/{version}/{BUCKET}={k}" for k, version in versions.items()]
+        return spark.read.parquet(*folders) if folders else None
+
     def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path).filter(F.col(LIVE)).drop(BUCKET, LIVE)
-        except Exception as exc:
-            # A missing folder means an empty table.
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+        return self._rows(spark, self.versions(spark))
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
         """Rewrite the buckets of ``updates``: ``combine(old rows of those buckets, updates)``."""
         spark = updates.sparkSession
-        tagged = updates.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets))
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        touched = {r[0] for r in updates.select(bucket_of(self.keys, self.n_buckets)).distinct().collect()}
         if not touched:
             return
-        old = None
-        try:
-            stored = spark.read.parquet(self.path)
-            old = cut_lineage(stored.filter(F.col(BUCKET).isin(touched) & F.col(LIVE))).drop(BUCKET, LIVE)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        merged = combine(old, tagged.drop(BUCKET))
-        live = merged.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets)).withColumn(LIVE, F.lit(True))
-        marks = spark.createDataFrame([(k, False) for k in touched], f"{BUCKET} int, {LIVE} boolean")
-        (
-            live.unionByName(marks, allowMissingColumns=True)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        before = self.versions(spark)
+        merged = combine(self._rows(spark, {k: v for k, v in before.items() if k in touched}), updates)
+        version = uuid.uuid4().hex
+        new = f"{self.path}/data/{version}"
+        # Few files a bucket, however many tasks the merge has.
+        placed = merged.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets)).hint("rebalance", BUCKET)
+        placed.write.partitionBy(BUCKET).parquet(new)
+        _written.setdefault(self.path, set()).add(version)
+        filled = {int(n.split("=")[1]) for n in _names(spark, new) if n.startswith(f"{BUCKET}=")}
+        after = {k: v for k, v in before.items() if k not in touched} | {k: version for k in filled}
+        self._switch(spark, after)
+        self._free(spark, {*before.values(), *after.values()})
+
+    def _switch(self, spark: SparkSession, versions: dict[int, str]) -> None:
+        last = _names(spark, f"{self.path}/manifests")[-1:] or ["0"]
+        rows = spark.createDataFrame(list(versions.items()), f"{BUCKET} int, version string")
+        rows.coalesce(1).write.parquet(f"{self.path}/manifests/{int(last[0]) + 1:012d}")
+
+    def _free(self, spark: SparkSession, used: set[str]) -> None:
+        """Delete versions of this process that neither the last nor the present manifest names."""
+        for version in _written[self.path] - used:
+            fs, folder = _folder(spark, f"{self.path}/data/{version}")
+            fs.delete(folder, True)
+            _written[self.path].discard(version)

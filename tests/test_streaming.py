@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadspark.plans import features
 from roadspark.sources import pages as pg
 from roadspark.streaming import current as cur
 from roadspark.streaming import pages as sp
+from roadspark.streaming.buckets import BucketedTable
 from roadspark.streaming.ledger import PageLedger
 
 
@@ -68,3 +70,32 @@ def test_run_stopped_after_ledger_write_is_repeated(spark, odd_dir):
     assert sp.ingest_increment(raw, state) == 0
     got = sp.ingested_records(spark, state).select(*pg.SCAN_COLUMNS)
     assert _rows(got) == _rows(features.scan_features(spark, odd_dir))
+
+
+def test_merge_stopped_half_way_leaves_the_table(spark, tmp_path, monkeypatch):
+    table = BucketedTable(str(tmp_path / "state"), ["k"], 4)
+
+    def put(rows):
+        new = spark.createDataFrame(rows, "k int, v int")
+        table.merge(new, lambda old, upd: upd if old is None else old.join(upd, "k", "left_anti").unionByName(upd))
+
+    def content():
+        return {r.k: r.v for r in table.read(spark).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    put([(k, 0) for k in range(20)])
+    with monkeypatch.context() as m:
+        m.setattr(BucketedTable, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            put([(3, 1)])
+    assert content() == dict.fromkeys(range(20), 0)
+    before = table.versions(spark)
+    put([(3, 1)])
+    assert content() == dict.fromkeys(range(20), 0) | {3: 1}
+    after = table.versions(spark)
+    assert sum(before[k] != after[k] for k in before) == 1  # only the touched bucket is written anew
+    put([(3, 2)])
+    put([(3, 3)])
+    assert content() == dict.fromkeys(range(20), 0) | {3: 3}
