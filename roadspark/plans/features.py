@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspark.operators import filters as flt
@@ -18,7 +18,7 @@ from roadspark.operators import features as wide
 from roadspark.operators import location as loc
 from roadspark.operators import versions
 from roadspark.schemas import SCAN_PARTS
-from roadspark.session import cut_lineage, read_table, read_landed, spread, work_dir
+from roadspark.session import read_landed, read_table, spread, work_dir, written_once
 from roadspark.sinks.csv import export_table
 from roadspark.sources import catalogue as cat
 from roadspark.sources import pages as pg
@@ -216,42 +216,64 @@ def wide_feature_table(
     type_id: int,
     groups: wide.ColumnGroups = wide.ColumnGroups(),
     pages: DataFrame | None = None,
+    where: Column | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    """The wide table of one type and its written headers."""
+    """The wide table of one type and its written headers.
+
+    ``where`` is a filter on the records, as ``operators.filters`` makes them.
+    """
     raw = _pages(spark, data_dir)
     plan = cat.type_plan(read_table(spark, data_dir, "type_catalogue"), type_id)
     recs = pg.feature_records(raw, None, pages, body_contains=str(type_id)).filter(flt.feature_type_is(type_id))
+    if where is not None:
+        recs = recs.filter(where)
     return wide.feature_table(recs, plan, groups)
 
 
+def report_incomplete_runs(pages: DataFrame, out: str) -> None:
+    """Write the runs without a proper end to ``<out>/incomplete_runs`` and log their number."""
+    path = f"{out}/incomplete_runs"
+    incomplete_runs(pages).write.mode("errorifexists").parquet(path)
+    found = pages.sparkSession.read.parquet(path).count()
+    if found:
+        log.warning("%d extract run(s) ended incomplete; see %s", found, path)
+
+
 def feature_extract(
     spark: SparkSession,
     data_dir: str,
     type_id: int = 9107,
     output: str | None = None,
     file_type: str = "csv",
+    groups: wide.ColumnGroups = wide.ColumnGroups(),
+    where: Column | None = None,
 ) -> DataFrame:
     """Wide table of one feature type, written as ';'-separated CSV with BOM.
 
-    Runs that end without a proper terminal page are reported in the log
-    and written beside the export as ``incomplete_runs``. The returned table
-    is read from the checkpointed result, so reading it does not parse the
-    pages again.
+    ``groups`` chooses the columns and ``where`` the records (a filter of
+    ``operators.filters``, or several joined by ``&``). Runs that end without
+    a proper terminal page are reported in the log and written beside the
+    export as ``incomplete_runs``. The table is built once, as Parquet in
+    ``rows``; the export and the returned table are read from there.
     """
     raw = _pages(spark, data_dir)
     pages = pg.materialised_pages(raw)
-    table, headers = wide_feature_table(spark, data_dir, type_id, pages=pages)
-    table = cut_lineage(table)
+    table, headers = wide_feature_table(spark, data_dir, type_id, groups, pages, where)
     out = output or work_dir(spark, f"feature_extract_{type_id}")
+    table = written_once(table, f"{out}/rows")
     export_table(table, f"{out}/table", headers, file_type)
-    bad = incomplete_runs(pages)
-    bad.write.mode("errorifexists").parquet(f"{out}/incomplete_runs")
-    n_bad = spark.read.parquet(f"{out}/incomplete_runs").count()
-    if n_bad:
-        log.warning("%d extract run(s) ended incomplete; see %s/incomplete_runs", n_bad, out)
+    report_incomplete_runs(pages, out)
     return table
 
 
+def county_features_at_date(
+    spark: SparkSession, data_dir: str, type_id: int = 9107, fylke: str = "61,64", tidspunkt: str = "2020-01-01"
+) -> DataFrame:
+    """Wide table of one type in some counties, with the versions valid on a date."""
+    where = flt.feature_in_counties(fylke) & flt.feature_valid_on(tidspunkt)
+    return feature_extract(spark, data_dir, type_id, where=where)
+
+
 def select_column_groups(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataFrame:
     """Wide table with base, attribute (no quality) and location columns only."""
     groups = wide.ColumnGroups(attributes=True, geometry_quality=False, relationships=False, road_reference=True, geometry=False)
@@ -295,7 +317,9 @@ def feature_tables_all_types(
     catalogue = read_table(spark, data_dir, "type_catalogue")
     plans = cat.all_type_plans(catalogue)
     out = output or work_dir(spark, "feature_tables")
-    recs = pg.feature_records(raw)
+    pages = pg.materialised_pages(raw)
+    report_incomplete_runs(pages, out)
+    recs = pg.feature_records(raw, pages=pages)
     by_type = recs.select("run_id", "page_no", "position", F.col("rec.metadata.type.id").alias("type_id"), "rec")
     # One writer per type, and several for a large type, instead of a file per task and type.
     balanced = by_type.filter(F.col("type_id").isNotNull()).hint("rebalance", "type_id")
@@ -438,8 +462,9 @@ def feature_extract_at(
     )
     newest = keyed.groupBy("id").agg(F.min_by(F.struct(*KEYS, "rec"), versions.newest_first_key()).alias("_r"))
     table, headers = wide.feature_table(newest.select("_r.*"), plan)
-    table = cut_lineage(table)
-    export_table(table, output or work_dir(spark, f"feature_extract_at_{type_id}"), headers, file_type)
+    out = output or work_dir(spark, f"feature_extract_at_{type_id}")
+    table = written_once(table, f"{out}/rows")
+    export_table(table, f"{out}/table", headers, file_type)
     return table
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspark.operators import filters as flt
 from roadspark.operators import segments as seg
 from roadspark.schemas import SEGMENT_FIELDS
-from roadspark.session import cut_lineage, read_table, read_landed, spread, work_dir
+from roadspark.session import read_landed, read_table, spread, work_dir, written_once
 from roadspark.sinks.csv import export_table
 from roadspark.sources import pages as pg
 
@@ -92,18 +92,28 @@ def segments_by_detail_level(spark: SparkSession, data_dir: str, detaljniva: str
     return _filtered(spark, data_dir, ["detaljniva"], flt.segment_detail_levels(detaljniva))
 
 
-def road_network_extract(spark: SparkSession, data_dir: str, output: str | None = None, file_type: str = "csv") -> DataFrame:
+def road_network_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file_type: str = "csv",
+    where: Column | None = None,
+) -> DataFrame:
     """Drivable, non-test segments as a flat table, written as ';'-separated CSV.
 
-    Headers of the written files join key paths with '.'.
+    ``where`` filters the flat table further, by its column names. Headers of
+    the written files join key paths with '.'.
     """
     recs = _records(spark, data_dir)
     fase = seg.field("vegsystemreferanse.vegsystem.fase", "string")
     nummer = seg.field("vegsystemreferanse.vegsystem.nummer", "int")
     kept = recs.filter(flt.drivable(fase) & flt.not_test_road(nummer))
-    table = cut_lineage(seg.flatten_segments(kept, keys=[]))
+    table = seg.flatten_segments(kept, keys=[])
+    if where is not None:
+        table = table.filter(where)
     out = output or work_dir(spark, "road_network_extract")
-    export_table(table, out, [p for p, _ in SEGMENT_FIELDS], file_type)
+    table = written_once(table, f"{out}/rows")
+    export_table(table, f"{out}/table", [p for p, _ in SEGMENT_FIELDS], file_type)
     return table
 
 
@@ -129,8 +139,9 @@ def county_network_at_date(
         flt.segment_link_types(veglenketype),
         flt.segment_detail_levels(detaljniva),
     )
-    table = cut_lineage(df.select(*seg.SCAN_COLUMNS, "veglenketype", "detaljniva"))
-    export_table(table, output or work_dir(spark, "county_network_at_date"))
+    out = output or work_dir(spark, "county_network_at_date")
+    table = written_once(df.select(*seg.SCAN_COLUMNS, "veglenketype", "detaljniva"), f"{out}/rows")
+    export_table(table, f"{out}/table")
     return table
 
 

@@ -204,3 +204,22 @@ def test_all_type_tables(spark, odd_dir):
     counts = Counter(plain.nested(rec, "metadata", "type", "id") for _, _, _, rec in plain.feature_records(odd_dir))
     assert {t: c for t, (c, _) in summary.items()} == dict(plan)
     assert {t: n for t, (_, n) in summary.items() if n} == {t: n for t, n in counts.items() if t in summary}
+
+
+def test_county_features_at_date_match_plain(spark, odd_dir):
+    want = []
+    for _, _, _, rec in _typed(odd_dir, 9107):
+        start, end = plain.nested(rec, "metadata", "startdato"), plain.nested(rec, "metadata", "sluttdato")
+        counties = plain.nested(rec, "lokasjon", "fylker") or []
+        if any(plain.as_int(c) in (61, 64) for c in counties) and start and start <= "2020-01-01" and (end is None or end > "2020-01-01"):
+            geometry = rec.get("geometri") or {}
+            want.append((plain.as_int(rec.get("id")), 9107, start, end, geometry.get("wkt"), plain.as_int(geometry.get("srid"))))
+    columns = ["nvdbId", "VT_ID", "Startdato", "Sluttdato", "Geometri", "Geometri_SRID"]
+    got = [tuple(r) for r in features.county_features_at_date(spark, odd_dir).select(*columns).collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_all_types_report_incomplete_runs(spark, odd_dir, tmp_path):
+    features.feature_tables_all_types(spark, odd_dir, output=str(tmp_path / "out"))
+    found = spark.read.parquet(str(tmp_path / "out" / "incomplete_runs"))
+    assert found.columns == ["run_id", "stop_reason"]
