@@ -13,6 +13,7 @@ minimum, a join adaptive execution can split when one feature is hot.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,8 @@ GJENOPPRETT = Operation("gjenopprett", "kaskadegjenoppretting", False, False)
 FJERN = Operation("fjern", "kaskadefjerning", False, True)
 OPERATIONS = {op.name: op for op in (LUKK, GJENOPPRETT, FJERN)}
 
-# Operation keys a changeset document may carry. Only the three above have
-# entry builders; callers supply entry columns for the others.
+# Operation keys a changeset document may carry. Entries of the others are
+# built in ``operators.edits``.
 DOCUMENT_OPERATIONS = (
     "registrer",
     "oppdater",
@@ -143,6 +144,12 @@ def assemble(items: DataFrame, keys: list[str], head: Column, tail: str) -> Data
     return docs.select(*keys, count.alias("entry_count"), body.alias("document"))
 
 
+def document_ends(operation: Column, version: str) -> tuple[Column, str]:
+    """The text of a document before and after its entries."""
+    head = F.concat(F.lit('{"'), operation, F.lit('":{"vegobjekter":['))
+    return head, ']},"datakatalogversjon":' + json.dumps(version, ensure_ascii=False) + "}"
+
+
 def documents(
     entry_rows: DataFrame,
     operation: str,
@@ -162,8 +169,7 @@ def documents(
     items = entry_rows.select(
         *group_cols, "seq", F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("e")
     )
-    head = F.lit('{"' + operation + '":{"vegobjekter":[')
-    return assemble(items, list(group_cols), head, ']},"datakatalogversjon":' + _json_string(version) + "}")
+    return assemble(items, list(group_cols), *document_ends(F.lit(operation), version))
 
 
 def entry_json(op: Operation) -> Column:
@@ -202,11 +208,4 @@ def documents_all_operations(
     batch = [] if n_batches is None else [F.pmod(F.col("nvdbId"), F.lit(n_batches)).cast("int").alias("batch")]
     keys = ["operation", "typeId"] + ([] if n_batches is None else ["batch"])
     items = rows.select("operation", "typeId", *batch, "seq", text.alias("e"))
-    head = F.concat(F.lit('{"'), F.col("operation"), F.lit('":{"vegobjekter":['))
-    return assemble(items, keys, head, ']},"datakatalogversjon":' + _json_string(version) + "}")
-
-
-def _json_string(text: str) -> str:
-    import json
-
-    return json.dumps(text, ensure_ascii=False)
+    return assemble(items, keys, *document_ends(F.col("operation"), version))

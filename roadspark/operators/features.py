@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadspark.functions.arrays import first_match
+from roadspark.functions.numbers import double_text
 from roadspark.operators.location import location_group
 from roadspark.sources.catalogue import GEOMETRY_MARKER, HIDDEN_ATTRIBUTE_ID, TypePlan
 
@@ -86,11 +87,17 @@ def value_text(v: Column) -> Column:
     fraction, so a value written with a zero fraction ('75.0') comes back as
     a decimal of scale 0; it gets its '.0' back here, which distinguishes it
     from the integer 75. Decimals of 19 digits and more without a fraction
-    are integers that no long can hold.
+    are integers that no long can hold. Numbers with an exponent, and those with
+    more digits than a double holds, are written as the double that they stand for.
     """
     kind = F.schema_of_variant(v)
     zero_fraction = kind.rlike(r"^DECIMAL\((\d|1[0-8]),0\)$")
-    return F.when(zero_fraction, F.concat(v.cast("string"), F.lit(".0"))).otherwise(v.cast("string"))
+    as_double = kind.rlike(r"^(DOUBLE|DECIMAL\((1[6-9]|[23]\d),[1-9]\d*\))$")
+    return (
+        F.when(zero_fraction, F.concat(v.cast("string"), F.lit(".0")))
+        .when(as_double, double_text(v.try_cast("double")))
+        .otherwise(v.cast("string"))
+    )
 
 
 def _attr_match(k: int) -> str:

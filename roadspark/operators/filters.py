@@ -118,6 +118,32 @@ def segment_detail_levels(detaljniva: str | list, col: Column | None = None) ->
     return value_in(col, text_list(detaljniva))
 
 
+def flat_segment_filter(
+    vegsystemreferanse: str | list | None = None,
+    fylke: str | list | None = None,
+    kommune: str | list | None = None,
+    tidspunkt: str | dt.date | None = None,
+    veglenketype: str | list | None = None,
+    detaljniva: str | list | None = None,
+) -> Column:
+    """All given filters at once, on the columns of the flat network table; none given keeps every row."""
+    cond = F.lit(True)
+    if vegsystemreferanse is not None:
+        road = [F.col(f"vegsystemreferanse__vegsystem__{k}") for k in ("vegkategori", "fase", "nummer")]
+        cond &= reference_match(*road, vegsystemreferanse)
+    if fylke is not None:
+        cond &= segment_in_counties(fylke)
+    if kommune is not None:
+        cond &= segment_in_municipalities(kommune)
+    if tidspunkt is not None:
+        cond &= valid_on(F.col("startdato"), F.col("sluttdato"), tidspunkt)
+    if veglenketype is not None:
+        cond &= segment_link_types(veglenketype)
+    if detaljniva is not None:
+        cond &= segment_detail_levels(detaljniva)
+    return cond
+
+
 def apply(df: DataFrame, *conditions: Column) -> DataFrame:
     """Keep rows meeting every condition."""
     cond = F.lit(True)

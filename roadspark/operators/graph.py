@@ -43,3 +43,25 @@ def descendants(roots: DataFrame, links: DataFrame, max_depth: int | None = None
     if reached is None:
         return roots.sparkSession.createDataFrame([], "root_seq bigint, root_nvdbId bigint, descendant_id bigint, depth int")
     return reached.select("root_seq", "root_nvdbId", F.col("node").alias("descendant_id"), "depth")
+
+
+def link_audit(latest: DataFrame) -> DataFrame:
+    """Every parent-child link that either side lists, and whether both list it and have landed.
+
+    ``latest`` holds one row per feature: id, ``parents`` and ``children`` (lists
+    of ids). It is read several times. Null ids give no link.
+    """
+    yes, no = F.lit(True), F.lit(False)
+    down = latest.select(F.col("id").alias("parent_id"), F.explode("children").alias("child_id"), yes.alias("down"), no.alias("up"))
+    up = latest.select(F.explode("parents").alias("parent_id"), F.col("id").alias("child_id"), no.alias("down"), yes.alias("up"))
+    links = (
+        down.unionByName(up)
+        .dropna(subset=["parent_id", "child_id"])
+        .groupBy("parent_id", "child_id")
+        .agg(F.max("down").alias("listed_by_parent"), F.max("up").alias("listed_by_child"))
+    )
+    for side in ("parent", "child"):
+        landed = latest.select(F.col("id").alias(f"{side}_id"), yes.alias(f"{side}_landed"))
+        links = links.join(landed, f"{side}_id", "left")
+    flags = [F.coalesce(f"{side}_landed", no).alias(f"{side}_landed") for side in ("parent", "child")]
+    return links.select("parent_id", "child_id", "listed_by_parent", "listed_by_child", *flags)

@@ -28,6 +28,14 @@ def latest_rows(df: DataFrame, value_cols: list[str]) -> DataFrame:
     return picked.select("id", *[F.col("_r")[c].alias(c) for c in cols])
 
 
+def first_copies(df: DataFrame, value_cols: list[str]) -> DataFrame:
+    """``value_cols`` of the first landed record of each ``id``; every record without an id counts."""
+    spot = F.struct("run_id", "page_no", "position")
+    groups = df.groupBy("id", F.when(F.col("id").isNull(), spot).alias("_spot"))
+    picked = groups.agg(F.min_by(F.struct(*value_cols), spot).alias("_r"))
+    return picked.select("id", "_r.*")
+
+
 def latest_versions(scan: DataFrame) -> DataFrame:
     """id, type_id, versjon, startdato, sluttdato of each feature's highest version."""
     return latest_rows(scan, ["type_id", "versjon", "startdato", "sluttdato"])
@@ -79,3 +87,37 @@ def merge_current(target: DataFrame | None, batch: DataFrame, value_cols: list[s
         rows = target.select("nvdbId", *keep).unionByName(rows)
     won = rows.groupBy("nvdbId").agg(F.max_by(F.struct(*keep), current_state_key()).alias("_r"))
     return won.select("nvdbId", *[F.col("_r")[c].alias(c) for c in keep])
+
+
+def state_changes(records: DataFrame, was: Column, now: Column) -> DataFrame:
+    """What differs between the versions of each feature that are valid on two dates.
+
+    ``records`` holds the scan columns and ``attributes``, a map from attribute
+    id to text. ``was`` and ``now`` tell which records are valid on the earlier
+    and the later date. Returns nvdbId, type_id, change ('new', 'ended' or
+    'value'), attr_id, old_value and new_value; the last three are null for
+    features with a state on one date only.
+    """
+    order, state = newest_first_key(), F.struct("type_id", "attributes")
+    both = (
+        records.filter(F.col("id").isNotNull() & (was | now))
+        .groupBy("id")
+        .agg(F.min_by(state, F.when(was, order)).alias("old"), F.min_by(state, F.when(now, order)).alias("new"))
+    )
+    old, new = F.col("old.attributes"), F.col("new.attributes")
+    row = lambda change, k, a, b: F.struct(
+        F.lit(change).alias("change"), k.cast("bigint").alias("attr_id"), a.cast("string").alias("old_value"),
+        b.cast("string").alias("new_value"),
+    )
+    none = F.lit(None)
+    values = F.transform(
+        F.array_union(F.map_keys(old), F.map_keys(new)),
+        lambda k: row("value", k, F.try_element_at(old, k), F.try_element_at(new, k)),
+    )
+    changes = (
+        F.when(F.col("old").isNull(), F.array(row("new", none, none, none)))
+        .when(F.col("new").isNull(), F.array(row("ended", none, none, none)))
+        .otherwise(F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"])))
+    )
+    type_id = F.when(F.col("new").isNull(), F.col("old.type_id")).otherwise(F.col("new.type_id"))
+    return both.select(F.col("id").alias("nvdbId"), type_id.alias("type_id"), F.inline(changes))

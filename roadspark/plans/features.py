@@ -217,17 +217,31 @@ def wide_feature_table(
     groups: wide.ColumnGroups = wide.ColumnGroups(),
     pages: DataFrame | None = None,
     where: Column | None = None,
+    tidspunkt: str | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """The wide table of one type and its written headers.
 
     ``where`` is a filter on the records, as ``operators.filters`` makes them.
+    With a date ``tidspunkt``, each feature gives one row: its newest version
+    valid then, if that passes the filter. Versions are chosen after the
+    projection, so only the chosen columns are shuffled.
     """
     raw = _pages(spark, data_dir)
     plan = cat.type_plan(read_table(spark, data_dir, "type_catalogue"), type_id)
     recs = pg.feature_records(raw, None, pages, body_contains=str(type_id)).filter(flt.feature_type_is(type_id))
-    if where is not None:
-        recs = recs.filter(where)
-    return wide.feature_table(recs, plan, groups)
+    if tidspunkt is None:
+        return wide.feature_table(recs if where is None else recs.filter(where), plan, groups)
+    valid = recs.filter(flt.feature_valid_on(tidspunkt)).withColumn("versjon", F.col("rec.metadata.versjon"))
+    keyed = valid.select(
+        "rec",
+        F.col("rec.id").alias("_id"),
+        versions.newest_first_key().alias("_order"),
+        (F.lit(True) if where is None else where).alias("_chosen"),
+    )
+    table, headers = wide.feature_table(keyed, plan, groups, ["_id", "_order", "_chosen"])
+    row = F.struct("_chosen", *table.columns[3:])
+    newest = table.groupBy("_id").agg(F.min_by(row, "_order").alias("_row"))
+    return newest.filter("_row._chosen").select("_row.*").drop("_chosen"), headers
 
 
 def report_incomplete_runs(pages: DataFrame, out: str) -> None:
@@ -247,18 +261,20 @@ def feature_extract(
     file_type: str = "csv",
     groups: wide.ColumnGroups = wide.ColumnGroups(),
     where: Column | None = None,
+    tidspunkt: str | None = None,
 ) -> DataFrame:
     """Wide table of one feature type, written as ';'-separated CSV with BOM.
 
     ``groups`` chooses the columns and ``where`` the records (a filter of
-    ``operators.filters``, or several joined by ``&``). Runs that end without
+    ``operators.filters``, or several joined by ``&``). With ``tidspunkt``, each
+    feature gives only its newest version valid on that date. Runs that end without
     a proper terminal page are reported in the log and written beside the
     export as ``incomplete_runs``. The table is built once, as Parquet in
     ``rows``; the export and the returned table are read from there.
     """
     raw = _pages(spark, data_dir)
     pages = pg.materialised_pages(raw)
-    table, headers = wide_feature_table(spark, data_dir, type_id, groups, pages, where)
+    table, headers = wide_feature_table(spark, data_dir, type_id, groups, pages, where, tidspunkt)
     out = output or work_dir(spark, f"feature_extract_{type_id}")
     table = written_once(table, f"{out}/rows")
     export_table(table, f"{out}/table", headers, file_type)
@@ -274,6 +290,16 @@ def county_features_at_date(
     return feature_extract(spark, data_dir, type_id, where=where)
 
 
+def feature_extract_filtered(
+    spark: SparkSession, data_dir: str, type_id: int = 9102, fylke: str = "61,64", tidspunkt: str = "2020-01-01"
+) -> DataFrame:
+    """Attributes, relationships and geometry of one type in some counties, as it stood on a date."""
+    groups = wide.ColumnGroups(geometry_quality=False, road_reference=False)
+    return feature_extract(
+        spark, data_dir, type_id, groups=groups, where=flt.feature_in_counties(fylke), tidspunkt=tidspunkt
+    )
+
+
 def select_column_groups(spark: SparkSession, data_dir: str, type_id: int = 9107) -> DataFrame:
     """Wide table with base, attribute (no quality) and location columns only."""
     groups = wide.ColumnGroups(attributes=True, geometry_quality=False, relationships=False, road_reference=True, geometry=False)
@@ -450,22 +476,8 @@ def feature_extract_at(
     The extract's date parameter with latest versions only: records valid on
     ``tidspunkt`` (start on or before, end absent or after), then per
     feature id the highest such version (ties to the earliest landing spot).
-    One shuffle by feature id, with map-side partial aggregation.
     """
-    raw = _pages(spark, data_dir)
-    pages = pg.materialised_pages(raw)
-    plan = cat.type_plan(read_table(spark, data_dir, "type_catalogue"), type_id)
-    recs = pg.feature_records(raw, None, pages, body_contains=str(type_id))
-    recs = recs.filter(flt.feature_type_is(type_id) & flt.feature_valid_on(tidspunkt))
-    keyed = recs.select(
-        F.col("rec.id").alias("id"), F.col("rec.metadata.versjon").alias("versjon"), *KEYS, "rec"
-    )
-    newest = keyed.groupBy("id").agg(F.min_by(F.struct(*KEYS, "rec"), versions.newest_first_key()).alias("_r"))
-    table, headers = wide.feature_table(newest.select("_r.*"), plan)
-    out = output or work_dir(spark, f"feature_extract_at_{type_id}")
-    table = written_once(table, f"{out}/rows")
-    export_table(table, f"{out}/table", headers, file_type)
-    return table
+    return feature_extract(spark, data_dir, type_id, output, file_type, tidspunkt=tidspunkt)
 
 
 def _set_sql(path: str, key: str, sql_type: str = "varchar") -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadspark.operators import filters as flt
 from roadspark.operators import segments as seg
+from roadspark.operators.versions import first_copies
 from roadspark.schemas import SEGMENT_FIELDS
 from roadspark.session import read_landed, read_table, spread, work_dir, written_once
 from roadspark.sinks.csv import export_table
@@ -117,6 +118,40 @@ def road_network_extract(
     return table
 
 
+def network_extract_filtered(
+    spark: SparkSession,
+    data_dir: str,
+    vegsystemreferanse: str | None = "E,R,F",
+    fylke: str | None = "61,64",
+    tidspunkt: str | None = "2020-01-01",
+    veglenketype: str | None = "Hoved,Detaljert",
+    detaljniva: str | None = "VT,VTKB",
+    output: str | None = None,
+    file_type: str = "csv",
+) -> DataFrame:
+    """The flat network extract of chosen roads and counties on a date; None leaves a filter out."""
+    where = flt.flat_segment_filter(
+        vegsystemreferanse, fylke, tidspunkt=tidspunkt, veglenketype=veglenketype, detaljniva=detaljniva
+    )
+    return road_network_extract(spark, data_dir, output, file_type, where)
+
+
+def segment_length_by_county(spark: SparkSession, data_dir: str, tidspunkt: str = "2020-01-01") -> DataFrame:
+    """Number and length of drivable segments on a date, per county and road category.
+
+    A segment that landed more than once counts once, as it landed first.
+    """
+    category = "vegsystemreferanse.vegsystem.vegkategori"
+    scan = seg.scan_segments(_records(spark, data_dir), ["fylke", category, "startdato", "sluttdato"])
+    scan = scan.withColumnRenamed(seg.flat_name(category), "vegkategori")
+    once = first_copies(scan, ["fylke", "vegkategori", "fase", "nummer", "lengde", "startdato", "sluttdato"])
+    kept = flt.apply(
+        once, flt.not_test_road(), flt.drivable(), flt.valid_on(F.col("startdato"), F.col("sluttdato"), tidspunkt)
+    )
+    length = F.sum(F.coalesce("lengde", F.lit(0.0)))
+    return kept.groupBy("fylke", "vegkategori").agg(F.count("*").alias("segments"), length.alias("lengde"))
+
+
 def county_network_at_date(
     spark: SparkSession,
     data_dir: str,
@@ -208,3 +243,20 @@ COUNTY_NETWORK_AT_DATE_SQL = pg.SCAN_SEGMENTS_SQL + _SEG_OUT + """, veglenketype
    and try_cast(startdato as date) <= date '2020-01-01'
    and (sluttdato is null or try_cast(sluttdato as date) > date '2020-01-01')
    and veglenketype in ('Hoved', 'Detaljert') and detaljniva in ('VT', 'VTKB')"""
+SEGMENT_LENGTH_BY_COUNTY_SQL = pg.SCAN_SEGMENTS_SQL + """
+, once as (
+  select scan.*, json_extract_string(records.rec, '$.vegsystemreferanse.vegsystem.vegkategori') as vegkategori,
+         row_number() over (partition by id order by run_id, page_no, position) as copy
+  from scan join records using (run_id, page_no, position)
+)
+select fylke, vegkategori, count(*) as segments, sum(coalesce(lengde, 0)) as lengde
+from once
+where (copy = 1 or id is null) and fase = 'V' and nummer is distinct from 99999
+  and try_cast(startdato as date) <= date '2020-01-01'
+  and (sluttdato is null or try_cast(sluttdato as date) > date '2020-01-01')
+group by fylke, vegkategori"""
+NETWORK_EXTRACT_FILTERED_SQL = "select * from (" + ROAD_NETWORK_EXTRACT_SQL + """)
+where vegsystemreferanse__vegsystem__vegkategori in ('E', 'R', 'F') and fylke in (61, 64)
+  and try_cast(startdato as date) <= date '2020-01-01'
+  and (sluttdato is null or try_cast(sluttdato as date) > date '2020-01-01')
+  and veglenketype in ('Hoved', 'Detaljert') and detaljniva in ('VT', 'VTKB')"""

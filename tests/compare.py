@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["feature_pages", "segment_pages", "type_catalogue", "change_requests", "changeset_files", "line_geometries"]
+TABLES = ["feature_pages", "segment_pages", "type_catalogue", "change_requests", "changeset_files", "line_geometries",
+          "edit_requests", "edit_values"]
 
 
 def duck(data_dir: str):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from roadspark.plans import audit, changesets, features, network
+from roadspark.plans import audit, changesets, checks, features, network
 from tests.compare import duck, rows_equal
 from tests.conftest import data_root
 
@@ -46,6 +46,9 @@ CASES = {
     "restore_entries": (changesets.restore_entries, changesets.RESTORE_ENTRIES_SQL),
     "remove_entries": (changesets.remove_entries, changesets.REMOVE_ENTRIES_SQL),
     "duplicate_object_violations": (changesets.duplicate_object_violations, changesets.DUPLICATE_OBJECT_VIOLATIONS_SQL),
+    "change_request_targets": (checks.change_request_targets, checks.CHANGE_REQUEST_TARGETS_SQL),
+    "segment_length_by_county": (network.segment_length_by_county, network.SEGMENT_LENGTH_BY_COUNTY_SQL),
+    "network_extract_filtered": (network.network_extract_filtered, network.NETWORK_EXTRACT_FILTERED_SQL),
     "dedup_object_versions": (changesets.dedup_object_versions, changesets.DEDUP_OBJECT_VERSIONS_SQL),
 }
 
