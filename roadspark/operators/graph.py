@@ -2,12 +2,14 @@
 
 Breadth-first search keyed by (root, node): each round joins the frontier
 with the link table on the node id, drops nodes already reached from the
-same root, and keeps the fewest links. The frontier and the reached set are
-checkpointed each round so lineage stays short however deep the graph is.
+same root, and keeps the fewest links. Each round's new nodes are checkpointed
+once, so lineage stays short and nothing is written again in later rounds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def descendants(roots: DataFrame, links: DataFrame, max_depth: int | None = None
     # The link table is read every round: broadcast it when proven small.
     links = broadcast_if_small(links)
     frontier = roots.select("root_seq", "root_nvdbId", F.col("root_nvdbId").alias("node"))
-    reached = None
+    rounds: list[DataFrame] = []
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
@@ -33,16 +35,17 @@ def descendants(roots: DataFrame, links: DataFrame, max_depth: int | None = None
             "root_seq", "root_nvdbId", F.col("child").alias("node")
         )
         step = step.filter(F.col("node") != F.col("root_nvdbId")).dropDuplicates(["root_seq", "node"])
-        if reached is not None:
-            step = step.join(reached.select("root_seq", "node"), ["root_seq", "node"], "left_anti")
+        if rounds:
+            reached = reduce(DataFrame.unionByName, rounds).select("root_seq", "node")
+            step = step.join(reached, ["root_seq", "node"], "left_anti")
         step = cut_lineage(step.withColumn("depth", F.lit(depth)))
         if step.isEmpty():
             break
-        reached = step if reached is None else cut_lineage(reached.unionByName(step))
+        rounds.append(step)
         frontier = step.select("root_seq", "root_nvdbId", "node")
-    if reached is None:
+    if not rounds:
         return roots.sparkSession.createDataFrame([], "root_seq bigint, root_nvdbId bigint, descendant_id bigint, depth int")
-    return reached.select("root_seq", "root_nvdbId", F.col("node").alias("descendant_id"), "depth")
+    return reduce(DataFrame.unionByName, rounds).select("root_seq", "root_nvdbId", F.col("node").alias("descendant_id"), "depth")
 
 
 def link_audit(latest: DataFrame) -> DataFrame:

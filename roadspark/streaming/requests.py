@@ -4,9 +4,9 @@
   Each micro-batch re-derives the groups it touches from the request
   ledger and rewrites only their buckets, so a request flagged earlier is
   withdrawn when a lower seq for its feature arrives later.
-* ``remove_dedup_stream``: the first remove request per feature version,
-  from a stateful streaming aggregation (``min_by`` per group, update
-  mode) merged into the touched buckets of the dedup table.
+* ``remove_dedup_stream``: the first remove request per feature version. Each
+  micro-batch is deduplicated and merged into the touched buckets of the dedup
+  table, which is the only state.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspark.operators import changesets as cs
-from roadspark.session import broadcast_if_small
+from roadspark.session import broadcast_if_small, cut_lineage
 from roadspark.streaming.buckets import BucketedTable
 from roadspark.streaming.ledger import BATCH, _write
 
@@ -53,28 +53,16 @@ def violations_stream(stream: DataFrame, state: str, trigger_once: bool = True)
 
 def remove_dedup_stream(stream: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep the first remove request per (typeId, nvdbId, versjon) current."""
-    firsts = (
-        stream.filter(F.col("operation") == cs.FJERN.name)
-        .groupBy(*VERSION_GROUP)
-        .agg(F.min_by(F.struct("seq", "kaskade"), F.col("seq")).alias("_r"))
-        .select(*VERSION_GROUP, F.col("_r.seq").alias("seq"), F.col("_r.kaskade").alias("kaskade"))
-    )
-
     table = BucketedTable(f"{state}/dedup", VERSION_GROUP)
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        def combine(old, upd):
-            upd = upd.select("seq", *VERSION_GROUP, "kaskade")
-            if old is None:
-                return upd
-            both = old.select("seq", *VERSION_GROUP, "kaskade").unionByName(upd)
-            # Null versions are one group; groupBy treats nulls as equal keys.
-            kept = both.groupBy(*VERSION_GROUP).agg(F.min_by(F.struct("seq", "kaskade"), F.col("seq")).alias("_r"))
-            return kept.select(F.col("_r.seq").alias("seq"), *VERSION_GROUP, F.col("_r.kaskade").alias("kaskade"))
+    def firsts(requests: DataFrame) -> DataFrame:
+        return cs.first_requests(requests, VERSION_GROUP, ["seq", "kaskade"])
 
-        table.merge(updated, combine)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = cut_lineage(firsts(cs.requests_of(batch, cs.FJERN)))
+        table.merge(new, lambda old, new: new if old is None else firsts(old.select(new.columns).unionByName(new)))
 
-    writer = firsts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{state}/_stream")
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/_stream")
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 

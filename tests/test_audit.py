@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from roadspark.plans import audit
+from roadspark.plans import audit, features
 from tests import plain
 from tests.compare import rows_equal
 from tests.conftest import data_root
@@ -74,3 +74,15 @@ def test_incomplete_runs_match_audit(spark, odd_dir):
     audit_rows = audit.fetch_audit(spark, odd_dir).collect()
     want = {r.run_id: r.stop_reason for r in audit_rows if not r.complete}
     assert bad == want and all(reason in (None, "no_body", "missing_page") for reason in bad.values())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_distinct_features_approx(spark, scale):
+    d = os.path.join(data_root(), scale)
+    exact = {}
+    for r in plain.scan_features(d):
+        exact.setdefault(r[4], set()).add(r[3])
+    found = {r.type_id: r.approx_distinct for r in features.distinct_features_approx(spark, d).collect()}
+    assert found.keys() == exact.keys()
+    for type_id, ids in exact.items():
+        assert abs(found[type_id] - len(ids - {None})) <= 0.05 * len(ids - {None})
