@@ -195,3 +195,20 @@ def test_empty_tables(spark):
         assign_shards(none, F.length("text"), ["doc_id"]), class_scores(none.withColumn("learn", F.lit(True)), "learn"),
     ):
         assert result.count() == 0
+
+
+def test_null_ids_repeated_rows_and_clashing_names(spark):
+    """Every input row comes back, whatever its id and whatever the other columns are called."""
+    names = ["n", "start", "length", "kept", "fingerprint", "component_id", "n_words", "shard", "slot", "rank", "size"]
+    rows = [(i, t, None, None, None) for i, t in [(None, "a b c"), (None, None), (1, "x " * 60), (1, "x " * 60), (2, "")]]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    odd = odd.select("*", *[F.lit("other").alias(c) for c in names])
+    for result in (
+        exact_duplicates(odd), near_duplicates(odd), remove_repeated_passages(odd), dedup_lines(odd), quality_rules(odd),
+        license_scan(odd), assign_shards(odd, F.length("text"), ["doc_id"], shards=2),
+        class_scores(odd.withColumn("learn", F.lit(True)), "learn", classes=2, rounds=1),
+    ):
+        assert result.count() == len(rows), result.columns
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    assert pack(odd, path).agg(F.count_if(F.col("start") == 0)).first()[0] == len(rows)
+    assert mixed_texts(odd, (5, 2, 1)).columns == odd.columns
