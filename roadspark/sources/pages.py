@@ -238,8 +238,12 @@ def page_records(bodies: DataFrame, record_type: T.DataType) -> DataFrame:
     read = read.withColumn("_v", reread(F.col("body"), F.col("_p")))
     again = typed(F.col("_v"), T.ArrayType(record_type), "$.objekter")
     records = F.when(F.col("_v").isNull(), F.col("_p.objekter")).otherwise(again)
-    return read.select("run_id", "page_no", "fetched_at", records.alias("_recs")).select(
-        "run_id", "page_no", "fetched_at", F.posexplode("_recs").alias("position", "rec")
+    # An inner explode would make the optimizer test the list for emptiness below
+    # the parse, which decodes every body again.
+    return (
+        read.select("run_id", "page_no", "fetched_at", records.alias("_recs"))
+        .select("run_id", "page_no", "fetched_at", F.posexplode_outer("_recs").alias("position", "rec"))
+        .filter(F.col("position").isNotNull())
     )
 
 
