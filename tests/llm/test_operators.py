@@ -113,6 +113,21 @@ def test_line_runs(docs):
         assert (found[i].n_lines, found[i].n_removed_lines) == (len(lines), len(gone)), i
 
 
+def test_short_line_runs_with_many_words(spark):
+    """Invented texts: long lines alone and in pairs, short lines, and short texts in whole."""
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    long, left, right = say("a", 50), say("b", 20), say("c", 30)
+    texts = [
+        f"x1\n{long}\nx2\n{left}\n{right}\nshort", f"y1\ny2\n{long}\ny3", f"z1\n{left}\n{right}\nz2",
+        f"v1\n{left}\nv2\nshort", "short", "short", "two\nlines", "two\n lines ",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in dedup_lines(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == [
+        texts[0], "y1\ny2\ny3", "z1\nz2", texts[3], "short", "", "two\nlines", "",
+    ]
+
+
 def test_quality_counts(docs):
     found = {r.doc_id: r for r in quality_rules(docs).collect()}
     for i, t in texts_of(docs).items():
