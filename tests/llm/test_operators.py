@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadspark.llm.classes import class_scores
 from roadspark.llm.exact import exact_duplicates
-from roadspark.llm.licenses import license_scan
+from roadspark.llm.licenses import license_scan, standard_texts
 from roadspark.llm.lines import dedup_lines
 from roadspark.llm.mixing import mix_sources, mixed_texts
 from roadspark.llm.near import fingerprint, near_duplicates
@@ -185,6 +185,18 @@ def test_license_notices(docs):
         assert found[i] == (["MIT"] if "MIT" in t else [])
 
 
+def test_license_names_and_whole_texts(spark):
+    """Invented words around whole texts, some of which share most words."""
+    texts = standard_texts()
+    rows = [
+        (texts["MIT"][0] + " some words between " + texts["MIT"][0], ["MIT", "MIT"]),
+        *[("x y z\n" + t + "\nx y z", [name]) for name, all_texts in texts.items() for t in all_texts],
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: [x.license for x in r.licenses] for r in license_scan(docs).collect()}
+    assert found == {i: names for i, (_, names) in enumerate(rows)}
+
+
 def test_class_scores(docs):
     texts = texts_of(docs)
     rows = class_scores(docs.withColumn("learn", F.col("doc_id") % 3 != 0), "learn", classes=4, rounds=2).collect()
