@@ -219,7 +219,7 @@ def notices_in(text: bytes, notices: Notices) -> list[dict]:
         size = len(notice.words)
         for start, part in windows(words, notice):
             pairs = aligned(part, notice.words)
-            if len(pairs) >= notice.least:
+            if len(pairs) >= notice.least and notice.telling <= {notice.words[i] for _, i in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 found.add((size - 2 * len(pairs), last - first, first, notice.license, len(pairs) / size))
     kept: list[dict] = []

@@ -186,9 +186,17 @@ def test_license_notices(docs):
 
 
 def test_license_names_and_whole_texts(spark):
-    """Invented words around whole texts, some of which share most words."""
+    """Invented statements that differ in the name or version only, and whole texts that share most words."""
     texts = standard_texts()
     rows = [
+        ("Released under the Apache License.", ["Apache"]),
+        ("Released under the Imaginary License.", []),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+        ("Licensed under CC BY-NC-ND 4.0.", ["CC-BY-NC-ND-4.0"]),
+        ("Licensed under CC BY-NC 3.0.", ["CC-BY-NC-3.0"]),
+        ("MIT people met. Released under the Imaginary License.", []),
         (texts["MIT"][0] + " some words between " + texts["MIT"][0], ["MIT", "MIT"]),
         *[("x y z\n" + t + "\nx y z", [name]) for name, all_texts in texts.items() for t in all_texts],
     ]
