@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from roadspark.llm.common import stored, text_of, words
 from roadspark.session import read_table
 
-# Signals of a text, as a count per word or line, and the least spread that
-# their limits assume. Junk has high values, so only high values are refused.
-# The least spread keeps a group whose texts hold no symbols at all from
-# refusing the first document that holds one.
+# Signals of a text: a count, the words or lines it is taken over, and what a
+# single event adds to it (a repeated line adds its words). Junk has high
+# values, so only high values are refused.
 SIGNALS = {
-    "symbols_per_word": ("n_symbols", "n_words", 0.05),
-    "marks_per_word": ("n_marks", "n_words", 0.10),
-    "chars_per_word": ("word_chars", "n_words", 1.0),
-    "repeats_per_word": ("n_repeat_words", "n_words", 0.05),
-    "duplicates_per_line": ("n_dup_lines", "n_lines", 0.20),
+    "symbols_per_word": ("n_symbols", "n_words", "1"),
+    "marks_per_word": ("n_marks", "n_words", "1"),
+    "chars_per_word": ("word_chars", "n_words", "1"),
+    "repeats_per_word": ("n_repeat_words", "n_words", "n_words / greatest(n_lines, 1)"),
+    "duplicates_per_line": ("n_dup_lines", "n_lines", "1"),
 }
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks"]
 ACCURACY = 0.01
+# Standard deviations by which a count may exceed its limit by chance.
+CHANCE = 3
 
 
 def with_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -91,17 +92,19 @@ def adaptive_limits(counted: DataFrame, groups: Sequence[str], fence: float, lea
     combination with fewer than ``least_docs`` documents takes the limits of
     its language, or of the whole table if that is small too.
 
-    A limit lies ``fence`` spreads above the upper quartile; the spread is the
-    distance from median to upper quartile.
+    A limit lies ``fence`` spreads above the value that nine in ten documents
+    keep to; the spread is the distance from the median to that value. The
+    quartile would not do, as most texts have no repeats or symbols at all.
+    Spreads below ACCURACY count as ACCURACY.
     """
     signals = F.array(*[
-        F.struct(F.lit(name).alias("signal"), _bucket(F.col(over) / F.col(under)).alias("bucket"), F.lit(least).alias("least"))
-        for name, (over, under, least) in SIGNALS.items()
+        F.struct(F.lit(name).alias("signal"), _bucket(F.col(over) / F.col(under)).alias("bucket"))
+        for name, (over, under, _) in SIGNALS.items()
     ])
     sketches = (
         counted.filter("n_words > 0")
         .select(*groups, F.inline(signals))
-        .groupBy(*groups, "signal", "least", "bucket")
+        .groupBy(*groups, "signal", "bucket")
         .agg(F.count("*").alias("docs"))
     )
     # Level 0 keeps all group columns, each further level drops the last one.
@@ -114,7 +117,7 @@ def adaptive_limits(counted: DataFrame, groups: Sequence[str], fence: float, lea
     ])
     merged = (
         sketches.select("*", F.explode(levels).alias("key"))
-        .groupBy("key", "signal", "least", "bucket")
+        .groupBy("key", "signal", "bucket")
         .agg(F.sum("docs").alias("docs"))
     )
     by_bucket = Window.partitionBy("key", "signal").orderBy(F.col("bucket").asc_nulls_first())
@@ -124,9 +127,9 @@ def adaptive_limits(counted: DataFrame, groups: Sequence[str], fence: float, lea
     value = _bucket_value(F.col("bucket"))
     quantile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("all"), value))
     limits = (
-        ranked.groupBy("key", "signal", "least", "all")
-        .agg(quantile(0.5).alias("median"), quantile(0.75).alias("upper"))
-        .withColumn("limit", F.col("upper") + fence * F.greatest(F.col("upper") - F.col("median"), F.col("least")))
+        ranked.groupBy("key", "signal", "all")
+        .agg(quantile(0.5).alias("median"), quantile(0.9).alias("upper"))
+        .withColumn("limit", F.col("upper") + fence * F.greatest(F.col("upper") - F.col("median"), F.lit(ACCURACY)))
         .groupBy("key", "all")
         .agg(F.map_from_entries(F.collect_list(F.struct("signal", "limit"))).alias("limits"))
     )
@@ -153,7 +156,8 @@ def quality_rules(
 
     The base rules refuse texts of fewer than 50 words and texts of which
     over half the words stand in repeated three-word windows. Of the others,
-    those are refused that exceed the adaptive limit of a signal.
+    those are refused that exceed the adaptive limit of a signal by more than
+    chance explains, so a short text may repeat a line or hold a few symbols.
 
     Returns the columns ``carry`` of ``docs`` (default: all) with the counts,
     ``base_failed`` and ``kept``; a column of ``docs`` with one of these names
@@ -173,7 +177,10 @@ def quality_rules(
     same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in by])
     above = reduce(
         lambda a, b: a | b,
-        [F.col(over) / F.col(under) > F.col("limits")[name] for name, (over, under, _) in SIGNALS.items()],
+        [
+            F.col(over) > F.col("limits")[name] * F.col(under) + CHANCE * F.sqrt(F.expr(event) * F.col(over))
+            for name, (over, under, event) in SIGNALS.items()
+        ],
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.join(limits, same, "left").select(

@@ -142,6 +142,16 @@ def test_quality_counts(docs):
         assert not (r.kept and r.base_failed)
 
 
+def test_quality_limits_allow_for_short_texts(spark):
+    """Invented texts without repeats, a short one that repeats a line, and one full of symbols."""
+    say = lambda i, n: " ".join(f"w{i}x{k:02}" for k in range(n))
+    texts = ["\n".join(say(f"{i}l{j}", 10) for j in range(7)) for i in range(150)]
+    texts += [texts[0] + "\n" + texts[0].split("\n")[0], texts[1] + " # $ %" * 15]
+    rows = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    refused = [r.doc_id for r in quality_rules(rows).filter("not kept").collect()]
+    assert refused == [151]
+
+
 def test_mix_meets_targets(docs):
     sizes = {i: len(ascii_words(t)) for i, t in texts_of(docs).items()}
     mix = mix_sources(docs, (5, 2, 1), block_words=64)
