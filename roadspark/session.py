@@ -26,14 +26,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def with_row_identity(files: DataFrame) -> DataFrame:
+    """Add each row's file path and row index to a DataFrame that is read from Parquet files."""
+    return files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of landed pages with each row's file path and row index.
 
     The identity columns let page acceptance keep one of several identical
     copies of a page without shuffling bodies.
     """
-    files = read_table(spark, data_dir, name)
-    return files.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return with_row_identity(read_table(spark, data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` as a stream of the files that land in it.
+
+    ``files_per_batch`` bounds a micro-batch; without it, one takes all new files.
+    """
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A pattern, as Spark takes a plain path of a stream for a folder, and a table may be one file.
+    return reader.parquet(os.path.join(data_dir, f"{name}.{{parquet}}"))
 
 
 def spread(df: DataFrame) -> DataFrame:

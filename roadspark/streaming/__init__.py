@@ -1,17 +1,7 @@
 """Incremental and streaming ingestion of landed pages and change requests.
 
-All jobs keep their state as Parquet folders under one state path (in the
-shared checkpoint folder or any shared store):
-
-* append-only logs (landed rows, page ledger, emitted records, requests)
-  are written per batch into ``b=<batch id>`` partitions with dynamic
-  partition overwrite, so a batch replayed after a failure rewrites
-  exactly its own partitions;
-* current-state tables (violations, remove dedup, running totals, current
-  features) are bucketed by key hash and a batch rewrites only the buckets
-  its keys touch, with idempotent merges.
-
-A restart therefore neither loses nor repeats output. Structured Streaming
-drives the batches through ``foreachBatch``; the same batch functions serve
-jobs that a scheduler runs repeatedly.
+State lies in Parquet folders under one path. Every micro-batch writes its
+rows to a partition of its own and reads those of earlier batches only, so a
+batch that is repeated after a stop replaces its partition with the same rows.
+Current tables are views: an aggregate over the rows of all batches.
 """

@@ -1,12 +1,12 @@
-"""Current-state feature table maintained by merging batches of records."""
+"""Current state of features, kept by merging batches of records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspark.operators.versions import merge_current
-from roadspark.streaming.buckets import BucketedTable
+from roadspark.streaming.batches import read_batches, write_batch
 
 VALUE_COLUMNS = ["type_id", "versjon", "startdato", "sluttdato", "sist_modifisert"]
 
@@ -27,20 +27,18 @@ def record_batch(records: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current(batch: DataFrame, state: str, n_buckets: int = 64) -> None:
+def upsert_current(batch: DataFrame, state: str, batch_id: int) -> None:
     """Merge one batch of records into the current-state table under ``state``.
 
     Per feature id the highest version wins (null lowest), then the latest
-    fetched_at, then the greatest (run_id, page_no, position). The order is
-    total, so merging the same batch again changes nothing and the result
-    does not depend on how input is cut into batches. Only the key buckets
-    the batch touches are rewritten.
+    fetched_at, then the greatest (run_id, page_no, position). Of each batch,
+    only the winners are stored. The order is total, so merging a batch again,
+    under its own id or another, changes nothing.
     """
-    table = BucketedTable(f"{state}/current", ["nvdbId"], n_buckets)
-    table.merge(batch, lambda old, upd: merge_current(old, upd, VALUE_COLUMNS))
+    write_batch(merge_current(None, batch, VALUE_COLUMNS), f"{state}/current", batch_id)
 
 
-def current_table(spark, state: str) -> DataFrame | None:
+def current_table(spark: SparkSession, state: str) -> DataFrame:
     """The current table: nvdbId, type_id, versjon, startdato, sluttdato, sist_modifisert."""
-    table = BucketedTable(f"{state}/current", ["nvdbId"]).read(spark)
-    return None if table is None else table.select("nvdbId", *VALUE_COLUMNS)
+    won = merge_current(None, read_batches(spark, f"{state}/current"), VALUE_COLUMNS)
+    return won.select("nvdbId", *VALUE_COLUMNS)

@@ -1,13 +1,4 @@
-"""Streaming repeat rules over change requests arriving out of seq order.
-
-* ``violations_stream``: the close/restore violations table kept current.
-  Each micro-batch re-derives the groups it touches from the request
-  ledger and rewrites only their buckets, so a request flagged earlier is
-  withdrawn when a lower seq for its feature arrives later.
-* ``remove_dedup_stream``: the first remove request per feature version. Each
-  micro-batch is deduplicated and merged into the touched buckets of the dedup
-  table, which is the only state.
-"""
+"""Repeat rules over change requests that arrive out of order."""
 
 from __future__ import annotations
 
@@ -16,57 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadspark.operators import changesets as cs
-from roadspark.session import broadcast_if_small, cut_lineage
-from roadspark.streaming.buckets import BucketedTable
-from roadspark.streaming.ledger import BATCH, _write
-
-GROUP = ["operation", "typeId", "nvdbId"]
-VERSION_GROUP = ["typeId", "nvdbId", "versjon"]
-
+from roadspark.streaming.batches import read_batches, run_stream, write_batch
 
-def violations_stream(stream: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep ``violations`` current as close and restore requests stream in."""
 
-    table = BucketedTable(f"{state}/violations", GROUP)
+def violations_stream(stream: DataFrame, state: str, once: bool = True) -> StreamingQuery:
+    """Collect close and restore requests for ``current_violations``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reqs = batch.filter(F.col("operation").isin(cs.LUKK.name, cs.GJENOPPRETT.name)).select(
-            "seq", "operation", "typeId", "nvdbId", "versjon"
-        )
-        if reqs.isEmpty():
-            return
-        _write(reqs, f"{state}/requests", batch_id)
-        ledger = spark.read.parquet(f"{state}/requests").filter(F.col(BATCH) <= batch_id).drop(BATCH)
-        touched = broadcast_if_small(reqs.select(*GROUP).distinct())
-        redone = cs.duplicate_object_violations(ledger.join(touched, GROUP, "left_semi"))
+        asked = batch.filter(F.col("operation").isin(cs.LUKK.name, cs.GJENOPPRETT.name))
+        write_batch(asked.select("seq", "operation", "typeId", "nvdbId", "versjon"), f"{state}/requests", batch_id)
 
-        def combine(old, _updates):
-            return redone if old is None else old.join(touched, GROUP, "left_anti").unionByName(redone)
+    return run_stream(stream, state, handle, once)
 
-        # Buckets follow the touched groups, including groups left without violations.
-        table.merge(reqs.select(*GROUP).distinct(), combine)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/_stream")
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+def current_violations(spark: SparkSession, state: str) -> DataFrame:
+    """Requests that repeat a feature, by all requests so far.
 
+    A request flagged earlier is no longer listed once one with a lower seq
+    has arrived for its feature.
+    """
+    return cs.duplicate_object_violations(read_batches(spark, f"{state}/requests"))
 
-def remove_dedup_stream(stream: DataFrame, state: str, trigger_once: bool = True) -> StreamingQuery:
-    """Keep the first remove request per (typeId, nvdbId, versjon) current."""
-    table = BucketedTable(f"{state}/dedup", VERSION_GROUP)
 
-    def firsts(requests: DataFrame) -> DataFrame:
-        return cs.first_requests(requests, VERSION_GROUP, ["seq", "kaskade"])
+def removals_stream(stream: DataFrame, state: str, once: bool = True) -> StreamingQuery:
+    """Keep the first remove request per feature version of every micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = cut_lineage(firsts(cs.requests_of(batch, cs.FJERN)))
-        table.merge(new, lambda old, new: new if old is None else firsts(old.select(new.columns).unionByName(new)))
+        write_batch(cs.dedup_object_versions(batch).withColumn("operation", F.lit(cs.FJERN.name)), f"{state}/removals", batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{state}/_stream")
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    return run_stream(stream, state, handle, once)
 
 
-def current_snapshot(spark: SparkSession, state: str, name: str) -> DataFrame | None:
-    """The current violations or dedup table of a stream's state."""
-    keys = GROUP if name == "violations" else VERSION_GROUP
-    return BucketedTable(f"{state}/{name}", keys).read(spark)
+def current_removals(spark: SparkSession, state: str) -> DataFrame:
+    """The remove request with the lowest seq per feature version, by all requests so far."""
+    return cs.dedup_object_versions(read_batches(spark, f"{state}/removals"))
