@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadspark.llm.common import bounded_groups, stored, text_of
-from roadspark.session import read_table
+from roadspark.llm.common import stored, text_of
+from roadspark.session import broadcast_if_small, cut_lineage, read_table
 
 MARK_WORDS = 12
 NO_ID = (1 << 63) - 1
@@ -118,6 +118,69 @@ def _arrow(names: list[str], columns: list[list], types: list[pa.DataType]) -> p
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
 
+def _spans(mark: int, content: int, ids: list[int], window: int) -> Iterator[tuple[int, ...]]:
+    """The ranges of words whose windows have the same smallest id: mark, content, from, to, id."""
+    found = np.array(ids, np.int64)
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(found)]):
+        yield mark, content, start, end - 1 + window, int(found[start])
+
+
+SPANS = "mark long, content long, from long, to long, first long"
+
+
+def _span_batch(rows: list[tuple[int, ...]]) -> pa.RecordBatch:
+    columns = np.array(rows, np.int64).reshape(-1, 5).T
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["mark", "content", "from", "to", "first"])
+
+
+def crowded_spans(contents: DataFrame, window: int) -> DataFrame:
+    """Spans of stretches whose marks very many different stretches share.
+
+    ``contents`` holds mark, content, words, and the smallest and greatest id
+    (``id``, ``last``) with each content. The first stretch that holds a window
+    is its reference, found as a plain minimum. Every stretch is matched with
+    the references of its own windows only, so the cost follows the number of
+    stretches and not its square.
+    """
+    contents = stored(contents, "crowded")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = []
+            for text in batch.column("words"):
+                words = text.as_py().split()
+                held.append([xxhash.xxh64_intdigest(b" ".join(words[i : i + window])) for i in range(len(words) - window + 1)])
+            rows = pa.array(np.repeat(np.arange(len(held)), [len(x) for x in held]))
+            found = np.array([h for x in held for h in x], np.uint64).view(np.int64)
+            names = ["mark", "content", "id", "last"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c).take(rows) for c in names], pa.array(found)], names=[*names, "window"])
+
+    held = contents.mapInArrow(windows, "mark long, content long, id long, last long, window long")
+    first = (
+        held.groupBy("mark", "window")
+        .agg(F.min(F.struct("id", "content")).alias("first"), F.max("last").alias("last"))
+        .filter("first.id < last")
+        .select("mark", "window", F.col("first.content").alias("reference"))
+    )
+    pairs = held.join(first, ["mark", "window"]).select("mark", "content", "reference").distinct()
+    references = contents.select("mark", F.col("content").alias("reference"), "id", F.col("words").alias("text"))
+    met = pairs.join(contents.select("mark", "content", "words"), ["mark", "content"]).join(references, ["mark", "reference"])
+
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, automaton = None, SuffixAutomaton()
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                if (r["mark"], r["reference"]) != last:  # the join leaves rows of a reference together
+                    last, automaton = (r["mark"], r["reference"]), SuffixAutomaton()
+                    automaton.add(r["text"].split(), r["id"])
+                rows.extend(_spans(r["mark"], r["content"], automaton.first_ids(r["words"].split(), window), window))
+            yield _span_batch(rows)
+
+    return met.mapInArrow(matches, SPANS)
+
+
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, shard_texts: int = 1000
 ) -> DataFrame:
@@ -127,7 +190,8 @@ def remove_repeated_passages(
        marks that several documents share are found. All other text is done.
     2. The stretches with a shared mark are gathered by mark; equal ones
        collapse to the one with the smallest id. They are the reference
-       shards, of at most about 2 * ``shard_texts`` stretches each.
+       shards, of at most ``shard_texts`` stretches each. A mark with more is
+       divided by its windows (see ``crowded_spans``).
     3. A suffix automaton of each shard tells, for every window of a stretch,
        the smallest id that holds it. A document loses the windows with
        smaller ids than its own.
@@ -179,31 +243,35 @@ def remove_repeated_passages(
         .withColumn("content", F.xxhash64("words")),
         "passages",
     )
-    contents = pieces.groupBy("mark", "content").agg(F.min("id").alias("id"), F.min("words").alias("words"))
+    crowded = cut_lineage(pieces.groupBy("mark").count().filter(F.col("count") > shard_texts).select("mark"))
+    many = not crowded.isEmpty()
+    crowded = broadcast_if_small(crowded)
+
+    def distinct_contents(rows: DataFrame) -> DataFrame:
+        ids = F.min("id").alias("id"), F.max("id").alias("last")
+        return rows.groupBy("mark", "content").agg(*ids, F.min("words").alias("words"))
+
     shards = (
-        bounded_groups(contents, ["mark"], "content", shard_texts)
-        .groupBy("mark", "low", "high")
+        distinct_contents(pieces.join(crowded, "mark", "left_anti") if many else pieces)
+        .groupBy("mark")
         .agg(F.sort_array(F.collect_list(F.struct("id", "content", "words"))).alias("texts"))
-        .select("mark", "texts")
     )
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list] = [[], [], [], [], []]
+            rows = []
             for mark, texts in zip(batch.column("mark").to_pylist(), batch.column("texts")):
                 shard = [(x["id"], x["content"], x["words"].split()) for x in texts.as_py()]
                 automaton = SuffixAutomaton()
                 for number, _, words in shard:
                     automaton.add(words, number)
                 for _, content, words in shard:
-                    ids = np.array(automaton.first_ids(words, window), np.int64)
-                    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-                    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(ids)]):
-                        for column, value in zip(out, (mark, content, start, end - 1 + window, int(ids[start]))):
-                            column.append(value)
-            yield _arrow(["mark", "content", "from", "to", "first"], out, [pa.int64()] * 5)
-
-    found = shards.mapInArrow(matches, "mark long, content long, from long, to long, first long")
+                    rows.extend(_spans(mark, content, automaton.first_ids(words, window), window))
+            yield _span_batch(rows)
+
+    found = shards.mapInArrow(matches, SPANS)
+    if many:
+        found = found.unionByName(crowded_spans(distinct_contents(pieces.join(crowded, "mark", "left_semi")), window))
     spans = (
         pieces.select("id", "digest", "mark", "content", "start")
         .join(found, ["mark", "content"])
