@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -24,8 +25,8 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACE), "")
 
 
-# Folders that ``stored`` has written in this process, oldest first.
-written: list[str] = []
+# Folders that ``stored`` has written in this process, oldest first, and the thread that wrote each.
+written: dict[str, int] = {}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -36,7 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    written.append(path)
+    written[path] = threading.get_ident()
     return df.sparkSession.read.parquet(path)
 
 
@@ -45,7 +46,7 @@ def discard(spark: SparkSession, paths: Sequence[str]) -> None:
     for path in [p for p in paths if p in written]:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        written.remove(path)
+        del written[path]
 
 
 def numbered(docs: DataFrame, name: str, **more: Column) -> DataFrame:

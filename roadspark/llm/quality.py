@@ -83,14 +83,15 @@ def _bucket_value(bucket: Column) -> Column:
     return F.coalesce(F.pow(F.lit(growth), bucket), F.lit(0.0))
 
 
-def adaptive_limits(counted: DataFrame, groups: Sequence[str], fence: float, least_docs: int) -> DataFrame:
+def adaptive_limits(counted: DataFrame, groups: Sequence[str], fence: float, prior: int) -> DataFrame:
     """The highest accepted value of each signal for every combination of ``groups``.
 
     The quantile sketch of a group is a histogram with logarithmic buckets.
     Sketches merge by adding counts, so every task sends one row per bucket,
-    and the sketch of a language is the sum of those of its sources. A
-    combination with fewer than ``least_docs`` documents takes the limits of
-    its language, or of the whole table if that is small too.
+    and the sketch of a language is the sum of those of its sources. To the
+    sketch of a combination that of its language is added with the weight of
+    ``prior`` documents, and to this likewise that of the whole table. So the
+    limits change smoothly with the size of a group.
 
     A limit lies ``fence`` spreads above the value that nine in ten documents
     keep to; the spread is the distance from the median to that value. The
@@ -120,28 +121,30 @@ def adaptive_limits(counted: DataFrame, groups: Sequence[str], fence: float, lea
         .groupBy("key", "signal", "bucket")
         .agg(F.sum("docs").alias("docs"))
     )
-    by_bucket = Window.partitionBy("key", "signal").orderBy(F.col("bucket").asc_nulls_first())
-    ranked = merged.withColumn("upto", F.sum("docs").over(by_bucket)).withColumn(
-        "all", F.sum("docs").over(Window.partitionBy("key", "signal"))
+    # The weight of a level is the product of the shares that it and those below it are given.
+    sizes = merged.filter(F.col("signal") == next(iter(SIGNALS))).groupBy("key").agg(F.sum("docs").alias("size"))
+    share = F.when(F.col("key.level") > 0, F.log(prior / (F.col("size") + prior))).otherwise(0.0)
+    weighted = (
+        sketches.select(*groups).distinct()
+        .select(*groups, F.explode(levels).alias("key"))
+        .join(sizes, "key")
+        .withColumn("weight", F.exp(F.sum(share).over(Window.partitionBy(*groups).orderBy("key.level"))))
+    )
+    blended = weighted.join(merged, "key").groupBy(*groups, "signal", "bucket").agg(F.sum(F.col("docs") * F.col("weight")).alias("docs"))
+    each = Window.partitionBy(*groups, "signal")
+    ranked = blended.withColumn("upto", F.sum("docs").over(each.orderBy(F.col("bucket").asc_nulls_first()))).withColumn(
+        "all", F.sum("docs").over(each)
     )
     value = _bucket_value(F.col("bucket"))
-    quantile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("all"), value))
-    limits = (
-        ranked.groupBy("key", "signal", "all")
+    # The last sums may differ from their total by rounding.
+    quantile = lambda q: F.min(F.when(F.col("upto") >= (q - 1e-9) * F.col("all"), value))
+    return (
+        ranked.groupBy(*groups, "signal")
         .agg(quantile(0.5).alias("median"), quantile(0.9).alias("upper"))
         .withColumn("limit", F.col("upper") + fence * F.greatest(F.col("upper") - F.col("median"), F.lit(ACCURACY)))
-        .groupBy("key", "all")
+        .groupBy(*[F.col(g).alias(f"_{g}") for g in groups])
         .agg(F.map_from_entries(F.collect_list(F.struct("signal", "limit"))).alias("limits"))
     )
-    enough = (F.col("all") >= least_docs) | (F.col("key.level") == len(groups))
-    return (
-        sketches.select(*groups).distinct()
-        .select(*groups, F.explode(levels).alias("key"))
-        .join(limits.filter(enough), "key")
-        .groupBy(*groups)
-        .agg(F.min_by("limits", "key.level").alias("limits"))
-        .select(*[F.col(g).alias(f"_{g}") for g in groups], "limits")
-    )
 
 
 def quality_rules(
@@ -150,7 +153,7 @@ def quality_rules(
     groups: Sequence[str] = ("lang", "source"),
     carry: Sequence[str] | None = None,
     fence: float = 3.0,
-    least_docs: int = 100,
+    prior: int = 300,
 ) -> DataFrame:
     """Judge every document by fixed base rules and by the limits of its language and source.
 
@@ -173,7 +176,7 @@ def quality_rules(
     )
     by = [f"by{i}" for i in range(len(groups))]
     counted = stored(with_counts(rows, "text").drop("text"), "quality")
-    limits = adaptive_limits(counted, by, fence, least_docs)
+    limits = adaptive_limits(counted, by, fence, prior)
     same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in by])
     above = reduce(
         lambda a, b: a | b,
