@@ -48,6 +48,28 @@ def descendants(roots: DataFrame, links: DataFrame, max_depth: int | None = None
     return reduce(DataFrame.unionByName, rounds).select("root_seq", "root_nvdbId", F.col("node").alias("descendant_id"), "depth")
 
 
+def layers(links: DataFrame) -> DataFrame:
+    """Layer of every parent: one more than the highest among its children, where nodes without children have 1.
+
+    ``links``: parent, child. Each round keeps the links to children that
+    still have links themselves; parents that lose all of theirs are done. A
+    node on a cycle, or above one, is never done and not returned. Returns
+    node and layer.
+    """
+    left = cut_lineage(links.select("parent", "child").distinct())
+    found: list[DataFrame] = []
+    while not left.isEmpty():
+        parents = left.select("parent").distinct()
+        after = cut_lineage(left.join(parents.select(F.col("parent").alias("child")), "child", "left_semi"))
+        done = cut_lineage(parents.join(after.select("parent").distinct(), "parent", "left_anti"))
+        if done.isEmpty():
+            break
+        found.append(done.select(F.col("parent").alias("node"), F.lit(len(found) + 2).alias("layer")))
+        left = after
+    none = links.sparkSession.createDataFrame([], "node bigint, layer int")
+    return reduce(DataFrame.unionByName, found, none)
+
+
 def link_audit(latest: DataFrame) -> DataFrame:
     """Every parent-child link that either side lists, and whether both list it and have landed.
 

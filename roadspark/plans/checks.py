@@ -9,19 +9,22 @@ from roadspark.operators import filters as flt
 from roadspark.operators import segments as seg
 from roadspark.operators.features import value_text
 from roadspark.operators.graph import link_audit
+from roadspark.operators.history import value_history
 from roadspark.operators.network import covered_segments, placements
+from roadspark.operators.profile import field_profile
+from roadspark.operators.stretches import merged_stretches, open_stretches, shared_stretches
 from roadspark.operators.versions import first_copies, latest_rows, latest_versions, state_changes
+from roadspark.plans.network import drivable_on
 from roadspark.session import cut_lineage, read_landed, read_table, spread
 from roadspark.sources import pages as pg
 from roadspark.sources.catalogue import HIDDEN_ATTRIBUTE_ID
 
 
-def change_request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change request with what is known of its feature: newest version, end, and a verdict.
+def request_targets(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
+    """``requests`` with their feature's ``newest_version``, whether it has ``ended``, and ``target``.
 
     ``target`` is 'unknown', 'other_type', 'no_version', 'older', 'newer' or 'current'.
     """
-    requests = read_table(spark, data_dir, "change_requests")
     newest = latest_versions(pg.scan_features(spread(read_landed(spark, data_dir, "feature_pages"))))
     known = newest.select(
         F.col("id").alias("nvdbId"), "type_id", F.col("versjon").alias("newest_version"),
@@ -36,8 +39,13 @@ def change_request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(asked > have, "newer")
         .otherwise("current")
     )
-    return requests.join(known, "nvdbId", "left").select(
-        "seq", "operation", "typeId", "nvdbId", "versjon", "newest_version", "ended", target.alias("target")
+    return requests.join(known, "nvdbId", "left").withColumn("target", target)
+
+
+def change_request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change request with what is known of its feature: newest version, end, and a verdict."""
+    return request_targets(spark, data_dir, read_table(spark, data_dir, "change_requests")).select(
+        "seq", "operation", "typeId", "nvdbId", "versjon", "newest_version", "ended", "target"
     )
 
 
@@ -59,6 +67,13 @@ def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_audit(cut_lineage(latest_rows(listed, ["parents", "children"])))
 
 
+def full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with their attributes from runs that fetched all versions; others lack the old ones."""
+    raw = spread(read_landed(spark, data_dir, "feature_pages"))
+    history = raw.filter(F.col("request_url").contains("alle_versjoner=true"))
+    return pg.feature_records(history, ("id", "metadata", "egenskaper"), pg.materialised_pages(raw))
+
+
 def _first_values(entries: Column) -> Column:
     """Map from attribute id to the text of its first entry, hidden attributes left out."""
     ids = F.transform(entries, lambda e: e["id"])
@@ -72,14 +87,8 @@ def _first_values(entries: Column) -> Column:
 def feature_changes_between(
     spark: SparkSession, data_dir: str, earlier: str = "2010-01-01", later: str = "2020-01-01"
 ) -> DataFrame:
-    """Features that appeared or ended between two dates, and attribute values that differ.
-
-    Only runs that fetched all versions are read; others lack the old ones.
-    """
-    raw = spread(read_landed(spark, data_dir, "feature_pages"))
-    pages = pg.materialised_pages(raw)
-    history = raw.filter(F.col("request_url").contains("alle_versjoner=true"))
-    records = pg.feature_records(history, ("id", "metadata", "egenskaper"), pages)
+    """Features that appeared or ended between two dates, and attribute values that differ."""
+    records = full_history(spark, data_dir)
     was, now = flt.feature_valid_on(earlier), flt.feature_valid_on(later)
     rows = records.filter(was | now).select(
         *pg.scan_columns(records),
@@ -90,21 +99,73 @@ def feature_changes_between(
     return state_changes(rows, F.col("was"), F.col("now"))
 
 
-def features_on_segments(spark: SparkSession, data_dir: str, tidspunkt: str = "2020-01-01") -> DataFrame:
-    """Which segments each feature's placements cover on a date, from where to where and how far.
+def attribute_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute value of each feature with the days on which it held."""
+    records = full_history(spark, data_dir)
+    return value_history(records.select(*pg.scan_columns(records), _first_values(F.col("rec.egenskaper")).alias("attributes")))
 
-    Features and segments without an id are left out.
-    """
+
+def feature_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the landed records hold, with JSON types and counts, to spot schema drift."""
+    return field_profile(pg.accepted_bodies(spread(read_landed(spark, data_dir, "feature_pages"))))
+
+
+def placed_features(spark: SparkSession, data_dir: str, tidspunkt: str) -> DataFrame:
+    """id, type_id and ``placements`` of every feature as it stood on a date."""
     records = pg.feature_records(spread(read_landed(spark, data_dir, "feature_pages")), ("id", "metadata", "lokasjon"))
     valid = records.filter(flt.feature_valid_on(tidspunkt) & F.col("rec.id").isNotNull())
     placed = valid.select(
         *pg.scan_columns(valid), placements(F.col("rec.lokasjon.stedfestinger")).alias("placements")
     )
+    return latest_rows(placed, ["type_id", "placements"])
+
+
+def features_on_segments(spark: SparkSession, data_dir: str, tidspunkt: str = "2020-01-01") -> DataFrame:
+    """Which segments each feature's placements cover on a date, from where to where and how far.
+
+    Features and segments without an id are left out.
+    """
     landed = pg.segment_records(spread(read_landed(spark, data_dir, "segment_pages")))
     scan = seg.scan_segments(landed, ["startposisjon", "sluttposisjon", "startdato", "sluttdato"])
     on_date = scan.filter(F.col("id").isNotNull() & flt.valid_on(F.col("startdato"), F.col("sluttdato"), tidspunkt))
     segments = first_copies(on_date, ["veglenkesekvensid", "startposisjon", "sluttposisjon", "lengde"])
-    return covered_segments(latest_rows(placed, ["type_id", "placements"]), segments)
+    return covered_segments(placed_features(spark, data_dir, tidspunkt), segments)
+
+
+def _stretches_of(placed: DataFrame, type_id: int) -> DataFrame:
+    """id, veglenkesekvensid, fra and til of the stretches on which features of a type lie."""
+    stretches = placed.filter(F.col("type_id") == type_id).select("id", F.inline("placements"))
+    return stretches.filter("b is not null").select(
+        "id", F.col("k").alias("veglenkesekvensid"), F.col("a").alias("fra"), F.col("b").alias("til")
+    )
+
+
+def feature_type_overlaps(
+    spark: SparkSession, data_dir: str, type_a: int = 9113, type_b: int = 9104, tidspunkt: str = "2025-01-01"
+) -> DataFrame:
+    """Where features of two types lie on the same stretch of road on a date."""
+    placed = cut_lineage(placed_features(spark, data_dir, tidspunkt).filter(F.col("type_id").isin(type_a, type_b)))
+    sides = [
+        merged_stretches(_stretches_of(placed, kind), ["id", "veglenkesekvensid"]).withColumnRenamed("id", name)
+        for kind, name in ((type_a, "a_id"), (type_b, "b_id"))
+    ]
+    return shared_stretches(*sides, "veglenkesekvensid")
+
+
+def roads_without_feature(
+    spark: SparkSession, data_dir: str, type_id: int = 9104, tidspunkt: str = "2025-01-01"
+) -> DataFrame:
+    """Drivable road stretches that no feature of a type covers on a date, with their length."""
+    columns = ["veglenkesekvensid", "fylke", "startposisjon", "sluttposisjon", "lengde"]
+    segments = drivable_on(spark, data_dir, tidspunkt, columns).filter("id is not null and startposisjon < sluttposisjon")
+    segments = cut_lineage(segments.withColumnsRenamed({"id": "segment_id", "startposisjon": "start", "sluttposisjon": "end"}))
+    stretches = _stretches_of(placed_features(spark, data_dir, tidspunkt), type_id)
+    ranges = segments.select("segment_id", "veglenkesekvensid", F.col("start").alias("fra"), F.col("end").alias("til"))
+    covered = shared_stretches(ranges, stretches, "veglenkesekvensid")
+    share = F.col("lengde") * (F.col("til") - F.col("fra")) / (F.col("end") - F.col("start"))
+    return open_stretches(segments, covered, "segment_id").select(
+        "segment_id", "veglenkesekvensid", "fylke", "fra", "til", share.alias("lengde")
+    )
 
 
 # -- reference SQL (DuckDB) used by the tests -------------------------------------

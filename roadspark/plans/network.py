@@ -14,6 +14,10 @@ from roadspark.sinks.csv import export_table
 from roadspark.sources import pages as pg
 
 
+# Fields that every segment scan has.
+SCANNED = [name for name, _, _ in seg.SCAN_FIELDS]
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.segment_records(spread(read_landed(spark, data_dir, "segment_pages")))
 
@@ -136,20 +140,27 @@ def network_extract_filtered(
     return road_network_extract(spark, data_dir, output, file_type, where)
 
 
-def segment_length_by_county(spark: SparkSession, data_dir: str, tidspunkt: str = "2020-01-01") -> DataFrame:
-    """Number and length of drivable segments on a date, per county and road category.
+def drivable_on(spark: SparkSession, data_dir: str, tidspunkt: str, columns: list[str]) -> DataFrame:
+    """``id`` and ``columns`` of the drivable, non-test segments that are valid on a date.
 
     A segment that landed more than once counts once, as it landed first.
     """
+    dates = ["startdato", "sluttdato"]
+    scan = seg.scan_segments(_records(spark, data_dir), [*[c for c in columns if c not in SCANNED], *dates])
+    names = [seg.flat_name(c) for c in columns]
+    once = first_copies(scan, list(dict.fromkeys([*names, "fase", "nummer", *dates])))
+    on_date = flt.valid_on(F.col("startdato"), F.col("sluttdato"), tidspunkt)
+    return flt.apply(once, flt.not_test_road(), flt.drivable(), on_date).select("id", *names)
+
+
+def segment_length_by_county(spark: SparkSession, data_dir: str, tidspunkt: str = "2020-01-01") -> DataFrame:
+    """Number and length of drivable segments on a date, per county and road category."""
     category = "vegsystemreferanse.vegsystem.vegkategori"
-    scan = seg.scan_segments(_records(spark, data_dir), ["fylke", category, "startdato", "sluttdato"])
-    scan = scan.withColumnRenamed(seg.flat_name(category), "vegkategori")
-    once = first_copies(scan, ["fylke", "vegkategori", "fase", "nummer", "lengde", "startdato", "sluttdato"])
-    kept = flt.apply(
-        once, flt.not_test_road(), flt.drivable(), flt.valid_on(F.col("startdato"), F.col("sluttdato"), tidspunkt)
-    )
+    kept = drivable_on(spark, data_dir, tidspunkt, ["fylke", category, "lengde"])
     length = F.sum(F.coalesce("lengde", F.lit(0.0)))
-    return kept.groupBy("fylke", "vegkategori").agg(F.count("*").alias("segments"), length.alias("lengde"))
+    return kept.groupBy("fylke", F.col(seg.flat_name(category)).alias("vegkategori")).agg(
+        F.count("*").alias("segments"), length.alias("lengde")
+    )
 
 
 def county_network_at_date(
