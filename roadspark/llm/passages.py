@@ -14,6 +14,7 @@ from roadspark.llm.common import stored, text_of
 from roadspark.session import broadcast_if_small, cut_lineage, read_table
 
 MARK_WORDS = 12
+SALTS = 16
 NO_ID = (1 << 63) - 1
 
 
@@ -163,7 +164,10 @@ def crowded_spans(contents: DataFrame, window: int) -> DataFrame:
         .filter("first.id < last")
         .select("mark", "window", F.col("first.content").alias("reference"))
     )
-    pairs = held.join(first, ["mark", "window"]).select("mark", "content", "reference").distinct()
+    # A window of a very common passage is dealt to SALTS tasks.
+    held = held.withColumn("salt", F.pmod("content", F.lit(SALTS)))
+    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    pairs = held.join(first, ["mark", "window", "salt"]).select("mark", "content", "reference").distinct()
     references = contents.select("mark", F.col("content").alias("reference"), "id", F.col("words").alias("text"))
     met = pairs.join(contents.select("mark", "content", "words"), ["mark", "content"]).join(references, ["mark", "reference"])
 
