@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +20,12 @@ PRIOR = 20.0
 
 
 class Vocabulary(NamedTuple):
-    """Counts of the training tokens, and the frequent words that get classes.
+    """Counts of the training tokens, and the frequent words whose classes are exchanged.
 
-    ``counts`` has ``word`` and ``c`` for every training word; ``ends`` is the
-    number of training texts, as each ends with an end token. ``frequent``
-    lists the frequent words and ``frequent_counts`` their counts.
+    ``ends`` is the number of training texts, as each ends with an end token.
+    ``frequent`` lists the frequent words and ``frequent_counts`` their counts.
     """
 
-    counts: DataFrame
     tokens: int
     types: int
     ends: int
@@ -44,8 +43,7 @@ def count_words(texts: DataFrame, most_frequent: int, least_count: int) -> Vocab
 
     Words are ranked by steps of their count (an eighth of a doubling), and
     whole steps are taken, so the choice needs no global sort. Words rarer
-    than about ``least_count`` are never frequent: what follows them stands in
-    for what follows words that training has not seen.
+    than about ``least_count`` are never frequent.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +72,7 @@ def count_words(texts: DataFrame, most_frequent: int, least_count: int) -> Vocab
     rows = counts.filter(step >= lowest).collect() if lowest is not None else []
     rows.sort(key=lambda r: (-r.c, bytes(r.word)))
     return Vocabulary(
-        counts, sum(r.c for r in steps) + ends, sum(r.words for r in steps) + (ends > 0), ends,
+        sum(r.c for r in steps) + ends, sum(r.words for r in steps) + (ends > 0), ends,
         [bytes(r.word) for r in rows], np.array([r.c for r in rows], np.float64),
     )
 
@@ -175,7 +173,7 @@ def exchange_classes(linked: DataFrame, frequent_counts: np.ndarray, classes: in
                     without = affinity(np.maximum(less, 0), own)
                     scores[i, own] = before[i] @ without[0] + after[i] @ without[1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(word), pa.array(scores[:, :classes].argmax(axis=1))], names=["word", "class"]
+                    [pa.array(word), pa.array(scores[:, :classes].round(6).argmax(axis=1))], names=["word", "class"]
                 )
 
         turns = linked.filter((F.col("word") < words) & (F.col("word") % 2 == turn % 2))
@@ -215,6 +213,132 @@ def likelihood(counts: np.ndarray) -> float:
     return x_log_x(counts) - x_log_x(counts.sum(axis=0)) - x_log_x(counts.sum(axis=1))
 
 
+def classes_of_others(
+    texts: DataFrame, frequent: list[bytes], labels: np.ndarray, pairs: np.ndarray, least_count: int
+) -> DataFrame:
+    """Every training word that is not frequent, with its count ``c`` and class ``kind``.
+
+    A word seen ``least_count`` times or more joins the class that suits the
+    classes of its neighbours best, as in the exchange; rarer words form a
+    class of their own. The words are spread over tasks and none is gathered
+    on the driver. ``uses`` has the classes before and after a classed word as
+    one number, with their counts ``c``.
+    """
+    context = texts.sparkSession.sparkContext
+    total = len(pairs)
+    rare, end = total - 2, total - 1
+    shared = context.broadcast((dict(zip(frequent, labels.tolist())), pairs))
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = shared.value[0], Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                tokens = tokens_of(text.as_py())
+                kinds = np.array([end, *[known.get(w, rare) for w in tokens], end])
+                at = np.flatnonzero(kinds == rare)
+                seen.update(zip([tokens[i - 1] for i in at], (kinds[at - 1] * total + kinds[at + 1]).tolist()))
+                if len(seen) > COUNTED_WORDS:
+                    yield _uses(seen)
+                    seen.clear()
+        yield _uses(seen)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gain = affinity(shared.value[1])
+        for batch in batches:
+            uses = batch.column("uses")
+            row = np.repeat(np.arange(len(uses)), uses.value_lengths().to_numpy()) * total
+            before, after = np.divmod(uses.flatten().field("code").to_numpy(), total)
+            times = uses.flatten().field("c").to_numpy()
+            summed = lambda kinds: np.bincount(row + kinds, times, len(uses) * total).reshape(-1, total)
+            scores = summed(before) @ gain + summed(after) @ gain.T
+            kind = scores[:, :rare].round(6).argmax(axis=1)  # rounded, so that ties fall alike in every run
+            often = batch.column("c").to_numpy() >= least_count
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("c"), pa.array(np.where(often, kind, rare), pa.int32()),
+                 pc.if_else(pa.array(often), uses, pa.scalar(None, uses.type))],
+                names=["word", "c", "kind", "uses"],
+            )
+
+    words = (
+        texts.select("text").mapInArrow(used, "word binary, code int, c long")
+        .repartition("word")  # serves both groupings
+        .groupBy("word", "code").agg(F.sum("c").alias("c"))
+        .groupBy("word").agg(F.sum("c").alias("c"), F.collect_list(F.struct("code", "c")).alias("uses"))
+    )
+    return stored(words.mapInArrow(chosen, "word binary, c long, kind int, uses array<struct<code:int,c:bigint>>"), "other-words")
+
+
+def _uses(seen: Counter[tuple[bytes, int]]) -> pa.RecordBatch:
+    words, codes = zip(*seen) if seen else ((), ())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(words, pa.binary()), pa.array(codes, pa.int32()), pa.array(list(seen.values()), pa.int64())],
+        names=["word", "code", "c"],
+    )
+
+
+def pairs_with_others(pairs: np.ndarray, kind: np.ndarray, code: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Class-pair counts after words of the rare class have moved to classes ``kind``.
+
+    ``code`` and ``c`` are their neighbours' classes and counts. Where two rare
+    words meet, only one class of the pair is known at a time; those pairs are
+    spread as if both were independent, so all counts of single classes stay exact.
+    """
+    total, rare = len(pairs), len(pairs) - 2
+    before, after = np.divmod(code, total)
+    into, out = np.zeros((total, total)), np.zeros((total, total))
+    np.add.at(into, (before, kind), c)
+    np.add.at(out, (kind, after), c)
+    into[:, rare] = pairs[:, rare] - into.sum(axis=1)
+    out[rare] = pairs[rare] - out.sum(axis=0)
+    both = np.outer(out[:, rare], into[rare]) / max(pairs[rare, rare], 1)
+    moved = pairs.copy()
+    moved[rare], moved[:, rare] = 0, 0
+    into[rare], out[:, rare] = 0, 0
+    return moved + into + out + both
+
+
+class ClassModel(NamedTuple):
+    """A class bigram model.
+
+    ``labels`` are the classes of the frequent words, followed by the class of
+    rare and unseen words and that of ends. ``steps`` holds log10 probabilities
+    of a class (column) after another (row), ``pairs`` the counts behind them.
+    ``in_class`` is the log10 of what the counts of a class's words add up to.
+    """
+
+    words: Vocabulary
+    others: DataFrame
+    labels: np.ndarray
+    pairs: np.ndarray
+    steps: np.ndarray
+    in_class: np.ndarray
+
+
+def class_model(texts: DataFrame, classes: int, most_frequent: int, least_count: int, rounds: int) -> ClassModel:
+    """Learn a class bigram model from the column ``text`` (binary) of ``texts``.
+
+    At most ``most_frequent`` words are exchanged between classes and kept in
+    memory. All others seen ``least_count`` times then join these classes, in
+    a table that grows with the corpus.
+    """
+    words = count_words(texts, most_frequent, least_count)
+    labels, pairs = exchange_classes(neighbours(texts, words.frequent), words.frequent_counts, classes, rounds)
+    others = classes_of_others(texts, words.frequent, labels[:-2], pairs, least_count)
+    classed = others.filter(F.col("kind") < classes)
+    uses = classed.select("kind", F.inline("uses")).groupBy("kind", "code").agg(F.sum("c").alias("c")).toPandas()
+    pairs = pairs_with_others(pairs, *[uses[c].to_numpy(np.int64) for c in ("kind", "code", "c")])
+
+    sizes = classed.groupBy("kind").agg(F.count("*").alias("types"), F.sum("c").alias("c")).collect()
+    in_class = np.bincount(labels[:-2], words.frequent_counts, classes + 2).astype(float)
+    for r in sizes:
+        in_class[r.kind] += r.c
+    rare_types = words.types - (words.ends > 0) - len(words.frequent) - sum(r.types for r in sizes)
+    in_class[classes] = words.tokens - words.ends - in_class.sum() + 0.5 * (rare_types + 1)
+    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
+    steps = np.log10((pairs + PRIOR * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR))
+    return ClassModel(words, others, labels, pairs, steps, np.log10(np.maximum(in_class, 0.5)))
+
+
 def class_scores(
     docs: DataFrame,
     train: str,
@@ -228,10 +352,11 @@ def class_scores(
 
     Each token costs the probability of its class after the class before it,
     times its share of the class. Transitions are smoothed toward the
-    frequency of the class. The frequent words get classes by exchange; they
-    are the only words kept in memory, at most ``most_frequent``. All other
-    words form one more class, within which each has its own smoothed count,
-    found by a join; a word unseen in training counts as half a token there.
+    frequency of the class. All words seen ``least_count`` times have classes:
+    the ``most_frequent`` by exchange, the others by their neighbours. Rarer
+    words form one more class, within which each has its own smoothed count;
+    a word unseen in training counts as half a token there. Words that are
+    not among the most frequent find their class by a join.
 
     ``train`` names a boolean column; null counts as false. Returns the other
     columns of ``docs`` but the text, and ``held_out``, ``n_tokens`` (with the
@@ -247,69 +372,98 @@ def class_scores(
         F.struct(*others, F.lit(0).alias("_")).alias("row"), F.coalesce(F.col(train), F.lit(False)).alias("train"),
         text_of(text_col).cast("binary").alias("text"),
     )
-    texts = rows.filter("train").select("text")
-    words = count_words(texts, most_frequent, least_count)
-    labels, pairs = exchange_classes(neighbours(texts, words.frequent), words.frequent_counts, classes, rounds)
-
-    rare_tokens = words.tokens - words.ends - int(words.frequent_counts.sum())
-    rare_types = words.types - (words.ends > 0) - len(words.frequent)
+    learned = class_model(rows.filter("train").select("text"), classes, most_frequent, least_count, rounds)
+    words, steps, in_class, total = learned.words, learned.steps, learned.in_class, classes + 2
     base_total = np.log10(words.tokens + 0.5 * (words.types + 1))
-    rare_total = float(np.log10(rare_tokens + 0.5 * (rare_types + 1)))
-    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
-    steps = np.log10((pairs + PRIOR * share) / (pairs.sum(axis=1, keepdims=True) + PRIOR))
-    in_class = np.bincount(labels[:-2], words.frequent_counts, classes) if len(words.frequent) else np.ones(classes)
-    emission = np.concatenate([np.log10(words.frequent_counts / in_class[labels[:-2]]), [0.0, 0.0]])
-    base = np.log10(np.concatenate([words.frequent_counts, [1.0, words.ends]]) + 0.5) - base_total
+    # Frequent words, then a place for all other words, which are added below, and the end.
+    emission = np.append(np.log10(words.frequent_counts) - in_class[learned.labels[:-2]], [0.0, 0.0])
+    base = np.log10(np.append(words.frequent_counts, [0.0, words.ends]) + 0.5) - base_total
     base[-2] = 0.0
     model = docs.sparkSession.sparkContext.broadcast(
-        ({w: i for i, w in enumerate(words.frequent)}, labels, steps, emission, base)
+        ({w: i for i, w in enumerate(words.frequent)}, learned.labels, emission, base)
     )
     ends_known = int(words.ends > 0)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, labels, steps, emission, base = model.value
-        rare, end = len(known), len(known) + 1
+        """Scores without the other words, these words, and the steps from and to them.
+
+        In a step, a number from ``total`` on stands for one of the text's other words.
+        """
+        known, labels, emission, base = model.value
+        other, end = len(known), len(known) + 1
         for batch in small_batches(batches):
-            numbers, unknown = [], []
+            numbers, left, times, links, ends = [], [], [], [np.zeros(0, np.int32)], [(0, 0)]
             for text in batch.column("text"):
                 tokens = tokens_of(text.as_py())
-                ids = np.array([*[known.get(w, rare) for w in tokens], end])
-                kinds = labels[ids]
-                moves = steps[np.append(labels[end], kinds[:-1]), kinds]
-                left = Counter([w for w in tokens if w not in known])
-                unknown.append(list(left.items()))
-                numbers.append((len(ids), len(ids) - 1 - left.total() + ends_known, base[ids].sum(), moves.sum() + emission[ids].sum()))
+                ids = np.array([end, *[known.get(w, other) for w in tokens], end])
+                kinds, at = labels[ids], np.flatnonzero(ids == other)
+                found = Counter([tokens[i - 1] for i in at])
+                place = {w: total + i for i, w in enumerate(found)}
+                kinds[at] = [place[tokens[i - 1]] for i in at]
+                link = np.column_stack((kinds[:-1], kinds[1:]))
+                is_open = (link >= total).any(axis=1)
+                moves = steps[tuple(link[~is_open].T)].sum()
+                numbers.append((len(ids) - 1, len(ids) - 2 - len(at) + ends_known, base[ids[1:]].sum(), moves + emission[ids[1:]].sum()))
+                left += found
+                times += found.values()
+                links.append(link[is_open].ravel().astype(np.int32))
+                ends.append((len(left), ends[-1][1] + len(links[-1])))
             columns = list(zip(*numbers)) or [()] * 4
+            word_ends, link_ends = (pa.array(e, pa.int32()) for e in zip(*ends))
+            others = pa.StructArray.from_arrays([pa.array(left, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("train"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64()),
-                 pa.array(unknown, pa.map_(pa.binary(), pa.int64()))],
-                names=["row", "train", "n_tokens", "known", "base", "score", "rare"],
+                 pa.ListArray.from_arrays(word_ends, others), pa.ListArray.from_arrays(link_ends, pa.array(np.concatenate(links)))],
+                names=["row", "train", "n_tokens", "n_known", "base", "score", "others", "links"],
             )
 
-    kind = rows.schema["row"].dataType.simpleString()
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the other words, whose counts and classes are known by now."""
+        for batch in batches:
+            rows, found = batch.num_rows, batch.column("found")
+            sizes = pc.fill_null(found.value_lengths(), 0).to_numpy()
+            row, first = np.repeat(np.arange(rows), sizes), np.cumsum(sizes) - sizes
+            place, times, c, kind = (found.flatten().field(name).to_numpy() for name in ("place", "times", "c", "kind"))
+            kinds = np.zeros(len(row), np.int64)
+            kinds[first[row] + place] = kind
+            links = batch.column("links")
+            link = links.flatten().to_numpy().reshape(-1, 2).astype(np.int64)
+            link_row = np.repeat(np.arange(rows), links.value_lengths().to_numpy() // 2)
+            which = link + (first[link_row] - total)[:, None]
+            is_other = link >= total
+            link[is_other] = kinds[which[is_other]]
+            share = np.log10(np.where(kind < classes, c, c + 0.5)) - in_class[kind]
+            more = {
+                "n_known": np.bincount(row, times * (c > 0), rows).astype(np.int64),
+                "base": np.bincount(row, times * (np.log10(c + 0.5) - base_total), rows),
+                "score": np.bincount(row, times * share, rows) + np.bincount(link_row, steps[tuple(link.T)], rows),
+            }
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("train"), batch.column("n_tokens"),
+                 *[pc.add(batch.column(name), pa.array(values)) for name, values in more.items()]],
+                names=["row", "train", "n_tokens", *more],
+            )
+
+    columns = f"row {rows.schema['row'].dataType.simpleString()}, train boolean, n_tokens long, n_known long, base double, score double"
     partly = stored(
-        rows.mapInArrow(scored, f"row {kind}, train boolean, n_tokens long, known long, base double, score double, rare map<binary,bigint>")
+        rows.mapInArrow(scored, f"{columns}, others array<struct<word:binary,times:bigint>>, links array<int>")
         .withColumn("n", F.monotonically_increasing_id()),
         "scores",
     )
-    count = F.coalesce("c", F.lit(0)) + 0.5
-    rare = (
-        partly.select("n", F.explode("rare").alias("word", "times"))
-        .join(words.counts, "word", "left")
+    found = (
+        partly.select("n", F.posexplode("others").alias("place", "other"))
+        .select("n", "place", "other.*")
+        .join(learned.others.select("word", "c", "kind"), "word", "left")
         .groupBy("n")
-        .agg(
-            F.sum(F.when(F.col("c") > 0, F.col("times"))).alias("rare_known"),
-            F.sum(F.col("times") * (F.log10(count) - float(base_total))).alias("rare_base"),
-            F.sum(F.col("times") * (F.log10(count) - rare_total)).alias("rare_score"),
-        )
+        .agg(F.collect_list(F.struct(
+            "place", "times", F.coalesce("c", F.lit(0)).alias("c"), F.coalesce("kind", F.lit(classes)).alias("kind")
+        )).alias("found"))
     )
-    plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return partly.drop("rare").join(rare, "n", "left").select(
+    return partly.drop("others").join(found, "n", "left").mapInArrow(finished, columns).select(
         *[F.col("row")[c].alias(c) for c in others],
-        (~F.col("train")).alias("held_out"), "n_tokens", plus("known", "rare_known").alias("n_known"),
-        F.lit(words.tokens).cast("long").alias("train_tokens"),
-        plus("base", "rare_base").alias("base_score"), plus("score", "rare_score").alias("score"),
+        (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score",
     )
 
 

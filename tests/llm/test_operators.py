@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadspark.llm.classes import class_scores
+from roadspark.llm.classes import class_model, class_scores
 from roadspark.llm.exact import exact_duplicates
 from roadspark.llm.licenses import license_scan, standard_texts
 from roadspark.llm.lines import dedup_lines
@@ -215,20 +215,43 @@ def test_license_names_and_whole_texts(spark):
     assert found == {i: names for i, (_, names) in enumerate(rows)}
 
 
-def test_class_scores(docs):
-    texts = texts_of(docs)
-    rows = class_scores(docs.withColumn("learn", F.col("doc_id") % 3 != 0), "learn", classes=4, rounds=2).collect()
-    counts = Counter()
-    for i, t in texts.items():
+@pytest.mark.parametrize("most_frequent", [0, 60, 1000])
+def test_class_scores(docs, most_frequent):
+    """Counts and base scores from the texts alone, and scores from them and the classes of the words."""
+    tokens = {i: [*t.encode().lower().split(), None] for i, t in texts_of(docs).items()}
+    size = dict(classes=4, most_frequent=most_frequent, least_count=5, rounds=2)
+    learn = F.col("doc_id") % 3 != 0
+    texts = docs.filter(learn).select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    model = class_model(texts, **size)
+    kinds = {None: 5, **dict(zip(model.words.frequent, model.labels.tolist()))}
+    kinds.update({bytes(r.word): r.kind for r in model.others.collect()})
+
+    counts, follows = Counter(), Counter()
+    for i, t in tokens.items():
         if i % 3:
-            counts.update([*t.encode().lower().split(), None])
+            counts.update(t)
+            follows.update((kinds[a], kinds[b]) for a, b in zip([None, *t], t))
+    assert set(kinds) == set(counts) and len(model.words.frequent) <= most_frequent
+    assert all((kinds[w] == 4) == (c < 5) for w, c in counts.items() if w is not None)
+    exact = np.array([[follows[a, b] for b in range(6)] for a in range(6)])
+    for axis in (0, 1):
+        assert np.allclose(model.pairs.sum(axis=axis), exact.sum(axis=axis))
+    if most_frequent == 1000:
+        assert np.allclose(model.pairs, exact)
+
+    members = Counter()
+    for w, c in counts.items():
+        members[kinds[w]] += c + 0.5 * (kinds[w] == 4)
+    members[4] += 0.5  # one word that training has not seen
+    assert np.allclose((10 ** model.steps).sum(axis=1), 1)
     total, types = sum(counts.values()), len(counts)
-    for r in rows:
-        tokens = [*texts[r.doc_id].encode().lower().split(), None]
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (types + 1))) for w in tokens)
-        assert math.isclose(r.base_score, base, rel_tol=1e-9)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
-        assert r.score < 0
+    for r in class_scores(docs.withColumn("learn", learn), "learn", **size).collect():
+        t = tokens[r.doc_id]
+        assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (types + 1))) for w in t), rel_tol=1e-9)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(counts[w] > 0 for w in t), total)
+        k = [kinds.get(w, 4) for w in t]
+        share = sum(math.log10((counts[w] + 0.5 * (x == 4)) / members[x]) for w, x in zip(t, k))
+        assert math.isclose(r.score, share + sum(model.steps[a, b] for a, b in zip([5, *k], k)), rel_tol=1e-9)
 
 
 def test_empty_tables(spark):
