@@ -16,6 +16,7 @@ from roadspark.llm.common import small_batches, stored, text_of
 from roadspark.session import read_table
 
 COUNTED_WORDS = 300_000
+CHUNK_BYTES = 4 << 20
 PRIOR = 20.0
 
 
@@ -38,6 +39,26 @@ def tokens_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes | None], list[int]]]:
+    """The rows in chunks of about ``CHUNK_BYTES`` of text, or one longer text.
+
+    Each comes with its tokens in a row, None standing for the ends before and
+    after each text, and with the number of tokens of each text.
+    """
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64)) // CHUNK_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            chunk = batch.slice(start, stop - start)
+            row, sizes = [None], []
+            for text in chunk.column("text"):
+                tokens = tokens_of(text.as_py())
+                row += tokens
+                row.append(None)
+                sizes.append(len(tokens) + 1)
+            yield chunk, row, sizes
+
+
 def count_words(texts: DataFrame, most_frequent: int, least_count: int) -> Vocabulary:
     """Count the words of ``text`` and pick at most ``most_frequent`` frequent ones.
 
@@ -227,20 +248,17 @@ def classes_of_others(
     context = texts.sparkSession.sparkContext
     total = len(pairs)
     rare, end = total - 2, total - 1
-    shared = context.broadcast((dict(zip(frequent, labels.tolist())), pairs))
+    shared = context.broadcast(({None: end, **dict(zip(frequent, labels.tolist()))}, pairs))
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = shared.value[0], Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                tokens = tokens_of(text.as_py())
-                kinds = np.array([end, *[known.get(w, rare) for w in tokens], end])
-                at = np.flatnonzero(kinds == rare)
-                seen.update(zip([tokens[i - 1] for i in at], (kinds[at - 1] * total + kinds[at + 1]).tolist()))
-                if len(seen) > COUNTED_WORDS:
-                    yield _uses(seen)
-                    seen.clear()
-        yield _uses(seen)
+        known = shared.value[0]
+        for _, row, _ in chunks(batches):
+            kinds = np.array([known.get(w, rare) for w in row])
+            at = np.flatnonzero(kinds == rare)
+            codes = kinds[at - 1] * total + kinds[at + 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for i in at.tolist()], pa.binary()), pa.array(codes, pa.int32())], names=["word", "code"]
+            )
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = affinity(shared.value[1])
@@ -260,22 +278,14 @@ def classes_of_others(
             )
 
     words = (
-        texts.select("text").mapInArrow(used, "word binary, code int, c long")
-        .repartition("word")  # serves both groupings
-        .groupBy("word", "code").agg(F.sum("c").alias("c"))
+        texts.select("text").mapInArrow(used, "word binary, code int")
+        .repartition("word")  # serves both groupings; the words that could fill a task are the frequent ones
+        .groupBy("word", "code").agg(F.count("*").alias("c"))
         .groupBy("word").agg(F.sum("c").alias("c"), F.collect_list(F.struct("code", "c")).alias("uses"))
     )
     return stored(words.mapInArrow(chosen, "word binary, c long, kind int, uses array<struct<code:int,c:bigint>>"), "other-words")
 
 
-def _uses(seen: Counter[tuple[bytes, int]]) -> pa.RecordBatch:
-    words, codes = zip(*seen) if seen else ((), ())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(words, pa.binary()), pa.array(codes, pa.int32()), pa.array(list(seen.values()), pa.int64())],
-        names=["word", "code", "c"],
-    )
-
-
 def pairs_with_others(pairs: np.ndarray, kind: np.ndarray, code: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Class-pair counts after words of the rare class have moved to classes ``kind``.
 
@@ -380,87 +390,79 @@ def class_scores(
     base = np.log10(np.append(words.frequent_counts, [0.0, words.ends]) + 0.5) - base_total
     base[-2] = 0.0
     model = docs.sparkSession.sparkContext.broadcast(
-        ({w: i for i, w in enumerate(words.frequent)}, learned.labels, emission, base)
+        ({None: len(words.frequent) + 1, **{w: i for i, w in enumerate(words.frequent)}}, learned.labels, emission, base)
     )
     ends_known = int(words.ends > 0)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores without the other words, these words, and the steps from and to them.
+        """One row per chunk: scores without its other words, these words, and the steps from and to them.
 
-        In a step, a number from ``total`` on stands for one of the text's other words.
+        In a step, a number from ``total`` on stands for one of the chunk's other words.
         """
         known, labels, emission, base = model.value
-        other, end = len(known), len(known) + 1
-        for batch in small_batches(batches):
-            numbers, left, times, links, ends = [], [], [], [np.zeros(0, np.int32)], [(0, 0)]
-            for text in batch.column("text"):
-                tokens = tokens_of(text.as_py())
-                ids = np.array([end, *[known.get(w, other) for w in tokens], end])
-                kinds, at = labels[ids], np.flatnonzero(ids == other)
-                found = Counter([tokens[i - 1] for i in at])
-                place = {w: total + i for i, w in enumerate(found)}
-                kinds[at] = [place[tokens[i - 1]] for i in at]
-                link = np.column_stack((kinds[:-1], kinds[1:]))
-                is_open = (link >= total).any(axis=1)
-                moves = steps[tuple(link[~is_open].T)].sum()
-                numbers.append((len(ids) - 1, len(ids) - 2 - len(at) + ends_known, base[ids[1:]].sum(), moves + emission[ids[1:]].sum()))
-                left += found
-                times += found.values()
-                links.append(link[is_open].ravel().astype(np.int32))
-                ends.append((len(left), ends[-1][1] + len(links[-1])))
-            columns = list(zip(*numbers)) or [()] * 4
-            word_ends, link_ends = (pa.array(e, pa.int32()) for e in zip(*ends))
-            others = pa.StructArray.from_arrays([pa.array(left, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
+        other = len(known) - 1
+        for chunk, row, sizes in chunks(batches):
+            ids = np.array([known.get(w, other) for w in row])
+            kinds, at, place = labels[ids], np.flatnonzero(ids == other), {}
+            kinds[at] = [place.setdefault(row[i], total + len(place)) for i in at.tolist()]
+            doc, ids, texts = np.repeat(np.arange(len(sizes)), sizes), ids[1:], len(sizes)
+            link = np.column_stack((kinds[:-1], kinds[1:]))
+            is_open = (link >= total).any(axis=1)
+            moves = np.where(is_open, 0.0, steps[tuple(np.minimum(link, total - 1).T)])
+            n_others = np.bincount(doc[ids == other], minlength=texts)
+            scores = pa.StructArray.from_arrays(
+                [chunk.column("row"), chunk.column("train"), pa.array(sizes, pa.int64()),
+                 pa.array(np.array(sizes) - 1 - n_others + ends_known), pa.array(np.bincount(doc, base[ids], texts)),
+                 pa.array(np.bincount(doc, moves + emission[ids], texts)), pa.array(np.bincount(doc[is_open], minlength=texts))],
+                names=[*names, "n_links"],
+            )
+            columns = [scores, pa.array(list(place), pa.binary()), pa.array(link[is_open].ravel().astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("train"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64()),
-                 pa.ListArray.from_arrays(word_ends, others), pa.ListArray.from_arrays(link_ends, pa.array(np.concatenate(links)))],
-                names=["row", "train", "n_tokens", "n_known", "base", "score", "others", "links"],
+                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], names=["texts", "others", "links"]
             )
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add the other words, whose counts and classes are known by now."""
+        """One row per text, with the other words added, whose counts and classes are known by now."""
         for batch in batches:
-            rows, found = batch.num_rows, batch.column("found")
-            sizes = pc.fill_null(found.value_lengths(), 0).to_numpy()
-            row, first = np.repeat(np.arange(rows), sizes), np.cumsum(sizes) - sizes
-            place, times, c, kind = (found.flatten().field(name).to_numpy() for name in ("place", "times", "c", "kind"))
-            kinds = np.zeros(len(row), np.int64)
-            kinds[first[row] + place] = kind
-            links = batch.column("links")
-            link = links.flatten().to_numpy().reshape(-1, 2).astype(np.int64)
-            link_row = np.repeat(np.arange(rows), links.value_lengths().to_numpy() // 2)
-            which = link + (first[link_row] - total)[:, None]
-            is_other = link >= total
-            link[is_other] = kinds[which[is_other]]
-            share = np.log10(np.where(kind < classes, c, c + 0.5)) - in_class[kind]
-            more = {
-                "n_known": np.bincount(row, times * (c > 0), rows).astype(np.int64),
-                "base": np.bincount(row, times * (np.log10(c + 0.5) - base_total), rows),
-                "score": np.bincount(row, times * share, rows) + np.bincount(link_row, steps[tuple(link.T)], rows),
-            }
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("train"), batch.column("n_tokens"),
-                 *[pc.add(batch.column(name), pa.array(values)) for name, values in more.items()]],
-                names=["row", "train", "n_tokens", *more],
-            )
+            for texts, links, found in zip(*[batch.column(c) for c in ("texts", "links", "found")]):
+                texts, link, size = texts.values, links.values.to_numpy().reshape(-1, 2), len(texts.values)
+                kinds, counts = np.arange(total), np.zeros(total)
+                if found.is_valid:
+                    place, c, kind = (found.values.field(name).to_numpy() for name in ("place", "c", "kind"))
+                    order = np.argsort(place)
+                    kinds, counts = np.append(kinds, kind[order]), np.append(counts, c[order])
+                doc = np.repeat(np.arange(size), texts.field("n_links").to_numpy())
+                moves = steps[tuple(kinds[link].T)]
+                is_other = link[:, 1] >= total  # each token is reached by one step
+                at, other = doc[is_other], link[is_other, 1]
+                c, kind = counts[other], kinds[other]
+                share = np.log10(np.where(kind < classes, c, c + 0.5)) - in_class[kind]
+                more = [
+                    np.bincount(at[c > 0], minlength=size),
+                    np.bincount(at, np.log10(c + 0.5) - base_total, size),
+                    np.bincount(doc, moves, size) + np.bincount(at, share, size),
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [*[texts.field(c) for c in names[:3]], *[pc.add(texts.field(c), pa.array(m.astype(t))) for c, m, t in zip(names[3:], more, "qdd")]],
+                    names=names,
+                )
 
-    columns = f"row {rows.schema['row'].dataType.simpleString()}, train boolean, n_tokens long, n_known long, base double, score double"
+    names = ["row", "train", "n_tokens", "n_known", "base", "score"]
+    columns = [f"row:{rows.schema['row'].dataType.simpleString()}", "train:boolean", "n_tokens:bigint", "n_known:bigint", "base:double", "score:double"]
     partly = stored(
-        rows.mapInArrow(scored, f"{columns}, others array<struct<word:binary,times:bigint>>, links array<int>")
+        rows.mapInArrow(scored, f"texts array<struct<{','.join(columns)},n_links:bigint>>, others array<binary>, links array<int>")
         .withColumn("n", F.monotonically_increasing_id()),
         "scores",
     )
     found = (
-        partly.select("n", F.posexplode("others").alias("place", "other"))
-        .select("n", "place", "other.*")
+        partly.select("n", F.posexplode("others").alias("place", "word"))
         .join(learned.others.select("word", "c", "kind"), "word", "left")
         .groupBy("n")
         .agg(F.collect_list(F.struct(
-            "place", "times", F.coalesce("c", F.lit(0)).alias("c"), F.coalesce("kind", F.lit(classes)).alias("kind")
+            "place", F.coalesce("c", F.lit(0)).alias("c"), F.coalesce("kind", F.lit(classes)).alias("kind")
         )).alias("found"))
     )
-    return partly.drop("others").join(found, "n", "left").mapInArrow(finished, columns).select(
+    return partly.drop("others").join(found, "n", "left").mapInArrow(finished, ", ".join(columns)).select(
         *[F.col("row")[c].alias(c) for c in others],
         (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
         F.lit(words.tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score",
