@@ -21,6 +21,8 @@ CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 BEFORE_WORD = re.compile(r"(?= \S)")
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
+# Letters and the signs after them. Quotes are left out, as 's and the like are tokenised as one.
+LETTERS_SIGNS = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]+)([!#$%&)*,\-./:;?]*)")
 
 
 class WordTokens:
@@ -34,9 +36,24 @@ class WordTokens:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        splitter, self.model = self.tokenizer.pre_tokenizer, self.tokenizer.model
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Whether letters after a space are one piece for the model, and the signs after them another.
+        # No special string may lie within them; one that holds "<" can't.
+        self.plain = (
+            self.tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex
+            and not splitter.add_prefix_space and all("<" in s for s in special)
+        )
+        # How the model's vocabulary writes letters beyond ASCII.
+        self.written = {c: splitter.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x180)} if self.plain else {}
+        self.signs: dict[str, bytes] = {"": b""}
         self.after_space: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token.startswith(("\u0120", " "))]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         first, rest = [], []
@@ -55,9 +72,46 @@ class WordTokens:
         if len(known) > CACHED_WORDS:
             known.clear()
         new = [w for w in set().union(*rest) if w not in known]
-        known.update(zip(new, self._ids([f" {w}" for w in new])))
+        for start in range(0, len(new), 5000):
+            self._learn(new[start : start + 5000])
         return [a + b"".join(map(known.__getitem__, b)) for a, b in zip(self._ids(first), rest)]
 
+    def _learn(self, new: list[str]) -> None:
+        """Tokenise new words; those of letters, with or without signs after them, go straight to the model."""
+        known, signs = self.after_space, self.signs
+        found = list(map(LETTERS_SIGNS.fullmatch, new)) if self.plain else [None] * len(new)
+        known.update(self._word_ids([w for w, m in zip(new, found) if not m]))
+        parts = [m.groups() for m in found if m]
+        stems = [s for s in {s for s, _ in parts} if s not in known]
+        ids, bounds = [], [0]
+        for stem in stems:
+            tokens = self.model.tokenize("\u0120" + (stem if stem.isascii() else stem.translate(self.written)))
+            ids += [t.id for t in tokens]
+            bounds.append(4 * len(ids))
+        joined = np.array(ids, "<u4").tobytes()
+        known.update(zip(stems, map(joined.__getitem__, map(slice, bounds, bounds[1:]))))
+        if len(signs) > CACHED_WORDS:
+            self.signs = signs = {"": b""}
+        ends = list({end for _, end in parts if end not in signs})
+        signs.update(zip(ends, self._ids(ends)))
+        known.update((stem + end, known[stem] + signs[end]) for stem, end in parts if end)
+
+    def _word_ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words with their ids after a space.
+
+        They are tokenised as one text, which takes far less time than a text
+        each, and parted where a token begins with a space (written as U+0120).
+        """
+        apart = [w for w in words if " " in w]
+        words = [w for w in words if " " not in w] if apart else words
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(f" {w}" for w in words)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self.begins_word[ids])
+        if len(starts) != len(words):  # a special string took a space
+            apart, words = apart + words, []
+        joined, bounds = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        yield from zip(words, map(joined.__getitem__, map(slice, bounds, bounds[1:])))
+        yield from zip(apart, self._ids([f" {w}" for w in apart]))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         # In short lists, as the tokenizer's results are far larger than the ids.
         return [

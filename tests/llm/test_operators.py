@@ -17,7 +17,7 @@ from roadspark.llm.licenses import license_scan, standard_texts
 from roadspark.llm.lines import dedup_lines
 from roadspark.llm.mixing import mix_sources, mixed_texts
 from roadspark.llm.near import fingerprint, near_duplicates
-from roadspark.llm.packing import TOKENIZER_FILE, pack
+from roadspark.llm.packing import TOKENIZER_FILE, WordTokens, pack
 from roadspark.llm.passages import remove_repeated_passages
 from roadspark.llm.quality import quality_rules
 from roadspark.llm.sharding import assign_shards
@@ -182,6 +182,28 @@ def test_packing_round_trip(docs):
         assert [o for o, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 128
 
 
+def test_new_words_are_tokenised_together():
+    """Invented texts of words, spaces and special strings get the tokenizer's own ids; new words are read as one text."""
+    rng = random.Random(3)
+    encoder = WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    parts = ["a", " ", "  ", "\n", "\t", " \n", "foo", "'s", "<|endoftext|>", "é", "\u0120", "\u00a0", "12", ",", "\x00", "word "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    texts.append(" ".join(f"w{i}x" for i in range(4000)))
+    for some in (texts[:1500], texts[1500:-1], texts[-1:]):
+        given.clear()
+        for text, ids in zip(some, encoder.encode(some), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < 10
+
+
 def test_shards_are_contiguous_and_even(docs):
     rows = sorted(assign_shards(docs, F.length("text") + 16, ["doc_id"], shards=4).collect(), key=lambda r: r.doc_id)
     assert [r.shard for r in rows] == sorted(r.shard for r in rows)
